@@ -68,10 +68,10 @@ def chord_layout_from_matrices(spark: SparkSession, folder: str, output: str | N
     """
     output = output or work_folder(spark, "chord-layout-matrices")
     valid, quarantine = lay.validate_rows(Tables(spark, folder).weight_matrices)
-    quarantine.write.mode("overwrite").parquet(f"{output}/quarantine")
+    quarantine.write.parquet(f"{output}/quarantine")
     groups = lay.group_intervals(valid).select("matrix_id", "i", F.col("s").alias("value"), "start_angle", "end_angle")
-    groups.write.mode("overwrite").parquet(f"{output}/groups")
-    lay.chords(valid).write.mode("overwrite").parquet(f"{output}/chords")
+    groups.write.parquet(f"{output}/groups")
+    lay.chords(valid).write.parquet(f"{output}/chords")
     return spark.read.parquet(f"{output}/chords")
 
 
@@ -92,8 +92,8 @@ def ingest_network_documents(spark: SparkSession, folder: str, output: str | Non
     output = output or work_folder(spark, "network-documents")
     docs = Tables(spark, folder).network_documents
     _, quarantine = parse_documents(docs)
-    quarantine.write.mode("overwrite").parquet(f"{output}/quarantine")
-    current_profiles(docs).write.mode("overwrite").parquet(f"{output}/profiles")
+    quarantine.write.parquet(f"{output}/quarantine")
+    current_profiles(docs).write.parquet(f"{output}/profiles")
     return spark.read.parquet(f"{output}/profiles")
 
 
@@ -108,8 +108,8 @@ def chord_layout_from_documents(spark: SparkSession, folder: str, output: str |
     nodes = groups.join(profiles.select("graph_id", "idx", "name"), ["graph_id", "idx"]).select(
         "graph_id", "idx", "name", "value", "start_angle", "end_angle"
     )
-    lay.chords(rows, key="graph_id").write.mode("overwrite").parquet(f"{output}/chords")
-    nodes.write.mode("overwrite").parquet(f"{output}/nodes")
+    lay.chords(rows, key="graph_id").write.parquet(f"{output}/chords")
+    nodes.write.parquet(f"{output}/nodes")
     return spark.read.parquet(f"{output}/nodes")
 
 
