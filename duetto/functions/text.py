@@ -12,14 +12,15 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold_title(values: pd.Series) -> pd.Series:
     return values.map(lambda s: None if s is None else s.casefold().strip(), na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold_name(values: pd.Series) -> pd.Series:
     return values.map(lambda s: None if s is None else " ".join(s.casefold().split()), na_action="ignore")
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duetto.operators import entities as ent
 from duetto.operators import graph
+from duetto.operators.current import current_searches
 from duetto.sources.tables import Tables
 
 
@@ -18,9 +20,16 @@ def best_matches(t: Tables) -> DataFrame:
     return ent.best_match(ent.read_search_results(t.search_responses))
 
 
+def roster_ids(t: Tables) -> DataFrame:
+    """(graph_id, id) of every roster entity, read through the narrow id path."""
+    current = current_searches(t.search_ids).filter(F.size("artists") > 0)
+    hits = current.select("graph_id", F.get(F.col("artists"), 0)["id"].alias("id"))
+    return hits.filter(F.col("id").isNotNull()).distinct()
+
+
 def roster_directed(t: Tables, entities: DataFrame | None = None) -> DataFrame:
-    entities = entities if entities is not None else roster_entities(t)
-    return graph.roster_directed(t.catalog_credit_path, entities)
+    ids = entities.select("graph_id", "id") if entities is not None else roster_ids(t)
+    return graph.roster_directed(t.catalog_credit_path, ids)
 
 
 def roster_edges(t: Tables, entities: DataFrame | None = None) -> DataFrame:

@@ -52,6 +52,17 @@ SEARCH_RESPONSES = _struct(
     ("artists", T.ArrayType(HIT)),
 )
 
+# The id path of a search response: enough to know which artist a seed resolves to.
+SEARCH_RESPONSE_IDS = _struct(
+    ("request_id", LONG),
+    ("graph_id", LONG),
+    ("seed_pos", INT),
+    ("fetched_at", TS),
+    ("ingested_at", TS),
+    ("status", INT),
+    ("artists", T.ArrayType(_struct(("id", STR)))),
+)
+
 CREDIT = _struct(
     ("name", STR),
     ("joinphrase", STR),

@@ -40,6 +40,11 @@ class Tables:
     def search_responses(self) -> DataFrame:
         return self.read("search_responses")
 
+    @cached_property
+    def search_ids(self) -> DataFrame:
+        """Search responses with only the hit ids: enough to resolve seeds to artists."""
+        return self.read("search_responses", schemas.SEARCH_RESPONSE_IDS)
+
     @cached_property
     def catalog_pages(self) -> DataFrame:
         return self.read("catalog_pages")
