@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from duetto.operators.layout import row_sum
 
-NULL_STR = F.lit(None).cast("string")
-NULL_LONG = F.lit(None).cast("long")
+
+def _null(dtype: str):
+    return F.lit(None).cast(dtype)
 
 
 def describe_nodes(profiles: DataFrame) -> DataFrame:
@@ -98,8 +99,8 @@ def hover_tooltips(hovers: DataFrame, profiles: DataFrame) -> DataFrame:
     groups = (
         events.filter(F.col("kind") == "group")
         .join(src, ["graph_id", "source_idx"])
-        .withColumn("other_name", NULL_STR)
-        .withColumn("weight", NULL_LONG)
+        .withColumn("other_name", _null("string"))
+        .withColumn("weight", _null("long"))
     )
     chords = (
         events.filter(F.col("kind") == "chord")
@@ -112,10 +113,10 @@ def hover_tooltips(hovers: DataFrame, profiles: DataFrame) -> DataFrame:
             "name",
             "other_name",
             F.get(F.col("colaborations"), F.col("target_idx")).alias("weight"),
-            NULL_STR.alias("gender"),
-            NULL_STR.alias("city"),
-            NULL_STR.alias("country"),
-            NULL_LONG.alias("number_releases"),
+            _null("string").alias("gender"),
+            _null("string").alias("city"),
+            _null("string").alias("country"),
+            _null("long").alias("number_releases"),
         )
     )
     return groups.select(*cols).unionByName(chords.select(*cols))

@@ -94,3 +94,233 @@ FLATTEN_CREDITS_SQL = _with(CREDITS_CTE) + "SELECT * FROM credits"
 COUNT_COLLABORATIONS_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE) + "SELECT * FROM directed"
 
 COLLABORATION_EDGES_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE) + "SELECT * FROM edges WHERE weight > 0"
+
+# Current catalogue per owner over all rosters, flattened the same way.
+GLOBAL_CREDITS_CTE = """
+cur_owner AS (
+  SELECT * FROM catalog_pages
+  QUALIFY row_number() OVER (PARTITION BY owner_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+g_rel AS (
+  SELECT owner_id, unnest(releases) AS r, generate_subscripts(releases, 1) - 1 AS release_pos FROM cur_owner
+),
+g_med AS (SELECT owner_id, r.title AS title, unnest(r.media) AS m FROM g_rel WHERE release_pos < 100),
+g_trk AS (SELECT owner_id, title, unnest(m.tracks) AS t FROM g_med),
+g_cr AS (
+  SELECT owner_id, title, coalesce(cardinality(t.recording) > 0, false) AS has_recording,
+         unnest(t['artist-credit']) AS c
+  FROM g_trk
+),
+g_credits AS (SELECT owner_id, title, has_recording, c.artist.id AS credited_id FROM g_cr),
+g_directed AS (
+  SELECT owner_id AS src, credited_id AS dst,
+         count(DISTINCT title) + max(CASE WHEN title IS NULL THEN 1 ELSE 0 END) AS n_titles
+  FROM g_credits
+  WHERE has_recording AND credited_id IS NOT NULL AND credited_id <> owner_id
+  GROUP BY ALL
+),
+g_edges AS (
+  SELECT least(src, dst) AS a, greatest(src, dst) AS b, CAST(sum(n_titles) AS BIGINT) AS weight
+  FROM g_directed GROUP BY ALL
+)
+"""
+
+RELEASES_CTE = """
+cur_cat AS (
+  SELECT * FROM catalog_pages
+  QUALIFY row_number() OVER (PARTITION BY graph_id, owner_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+releases AS (
+  SELECT graph_id, owner_id, CAST(generate_subscripts(releases, 1) - 1 AS INTEGER) AS release_pos,
+         unnest(releases) AS r, release_count
+  FROM cur_cat
+),
+listed AS (
+  SELECT graph_id, owner_id, release_pos, r.id AS release_id, r.title AS title,
+         CAST(coalesce(len(r.media), 0) AS INTEGER) AS n_media
+  FROM releases
+)
+"""
+
+READ_RELEASES_SQL = _with(RELEASES_CTE) + "SELECT * FROM listed"
+
+CAP_RELEASES_SQL = (
+    _with(RELEASES_CTE) + "SELECT graph_id, owner_id, release_pos, release_id, title FROM listed WHERE release_pos < 100"
+)
+
+COUNT_RELEASES_SQL = _with(RELEASES_CTE) + """
+SELECT c.graph_id, c.owner_id,
+       CAST(count(l.release_pos) AS BIGINT) AS number_releases,
+       CAST(count(DISTINCT l.title) + max(CASE WHEN l.release_pos IS NOT NULL AND l.title IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+         AS distinct_titles
+FROM cur_cat c LEFT JOIN listed l
+  ON l.graph_id = c.graph_id AND l.owner_id = c.owner_id AND l.release_pos < 100
+GROUP BY ALL
+"""
+
+CAPPED_CATALOGUES_SQL = _with(RELEASES_CTE) + """
+SELECT graph_id, owner_id, CAST(len(releases) AS INTEGER) AS listed, release_count AS reported,
+       CAST(release_count - len(releases) AS INTEGER) AS missing
+FROM cur_cat WHERE release_count > len(releases)
+"""
+
+BEST_MATCH_SQL = _with(ENTITIES_CTE) + """
+SELECT graph_id, seed_pos, h.id AS id, h.name AS name, h.score AS score, h.type AS type, h.gender AS gender,
+       h.area.name AS area_name, h['begin-area'].name AS begin_area_name
+FROM first_hit
+"""
+
+INDEX_ROSTER_SQL = _with(ENTITIES_CTE) + "SELECT graph_id, id, seed_pos, idx FROM ents"
+
+UNRESOLVED_SEEDS_SQL = _with(ENTITIES_CTE) + """
+, seeds AS (SELECT graph_id, seed_pos, min(seed_name) AS seed_name FROM roster_seeds GROUP BY ALL),
+attempts AS (
+  SELECT graph_id, seed_pos, max(CASE WHEN status = 200 AND artists IS NOT NULL THEN 1 ELSE 0 END) AS any_usable
+  FROM search_responses GROUP BY ALL
+)
+SELECT s.graph_id, s.seed_pos, s.seed_name,
+       CASE WHEN a.any_usable IS NULL THEN 'never_searched'
+            WHEN c.graph_id IS NULL THEN 'failed'
+            ELSE 'no_hits' END AS reason
+FROM seeds s
+LEFT JOIN attempts a USING (graph_id, seed_pos)
+LEFT JOIN cur_search c USING (graph_id, seed_pos)
+WHERE a.any_usable IS NULL OR c.graph_id IS NULL OR len(c.artists) = 0
+"""
+
+DUPLICATE_RESOLUTIONS_SQL = _with(ENTITIES_CTE) + """
+SELECT graph_id, h.id AS id, CAST(count(DISTINCT seed_pos) AS INTEGER) AS n_seeds, min(seed_pos) AS kept_pos,
+       list_sort(list(DISTINCT seed_pos)) AS seed_positions
+FROM first_hit WHERE h.id IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT seed_pos) >= 2
+"""
+
+ASYMMETRIC_PAIRS_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE) + """
+SELECT graph_id, least(src, dst) AS a, greatest(src, dst) AS b,
+       CAST(sum(CASE WHEN src < dst THEN n_titles ELSE 0 END) AS BIGINT) AS ab,
+       CAST(sum(CASE WHEN src > dst THEN n_titles ELSE 0 END) AS BIGINT) AS ba
+FROM directed GROUP BY ALL
+HAVING sum(CASE WHEN src < dst THEN n_titles ELSE 0 END) <> sum(CASE WHEN src > dst THEN n_titles ELSE 0 END)
+"""
+
+DEGREE_CTE = """
+ends AS (SELECT graph_id, a AS id, weight FROM edges UNION ALL SELECT graph_id, b AS id, weight FROM edges),
+degrees AS (
+  SELECT e.graph_id, e.idx, e.id, e.name, CAST(count(x.id) AS BIGINT) AS degree,
+         CAST(coalesce(sum(x.weight), 0) AS BIGINT) AS strength
+  FROM ents e LEFT JOIN ends x ON x.graph_id = e.graph_id AND x.id = e.id
+  GROUP BY ALL
+)
+"""
+
+GRAPH_SUMMARY_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE) + """
+, fetched AS (SELECT DISTINCT graph_id, owner_id AS id FROM catalog_pages),
+nodes AS (
+  SELECT e.graph_id, count(*) AS n, count(f.id) AS n_fetched
+  FROM ents e LEFT JOIN fetched f USING (graph_id, id) GROUP BY ALL
+),
+links AS (SELECT graph_id, count(*) AS n_edges, sum(weight) AS total, max(weight) AS mx FROM edges GROUP BY ALL)
+SELECT n.graph_id, CAST(n.n AS BIGINT) AS n_entities, CAST(n.n_fetched AS BIGINT) AS n_fetched,
+       CAST(coalesce(l.n_edges, 0) AS BIGINT) AS n_edges, CAST(coalesce(l.total, 0) AS BIGINT) AS total_weight,
+       CAST(l.mx AS BIGINT) AS max_weight,
+       CASE WHEN n.n >= 2 THEN coalesce(l.n_edges, 0) / (n.n * (n.n - 1) / 2.0) END AS density
+FROM nodes n LEFT JOIN links l USING (graph_id)
+"""
+
+GLOBAL_COLLABORATION_EDGES_SQL = _with(GLOBAL_CREDITS_CTE) + "SELECT * FROM g_edges WHERE weight > 0"
+
+TOP_COLLABORATORS_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE) + """
+, nb AS (
+  SELECT graph_id, a AS id, b AS other, weight FROM edges UNION ALL SELECT graph_id, b, a, weight FROM edges
+)
+SELECT nb.graph_id, nb.id,
+       CAST(row_number() OVER (PARTITION BY nb.graph_id, nb.id ORDER BY nb.weight DESC, e.idx) AS INTEGER) AS rank,
+       nb.other AS neighbour_id, e.idx AS neighbour_idx, nb.weight
+FROM nb JOIN ents e ON e.graph_id = nb.graph_id AND e.id = nb.other
+QUALIFY rank <= 5
+"""
+
+STRONGEST_PAIRS_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE) + """
+SELECT CAST(row_number() OVER (ORDER BY weight DESC, graph_id, a, b) AS INTEGER) AS rank, graph_id, a, b, weight
+FROM edges QUALIFY rank <= 100
+"""
+
+ISOLATED_ENTITIES_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE, DEGREE_CTE) + """
+SELECT d.graph_id, d.idx, d.id,
+       EXISTS (SELECT 1 FROM catalog_pages p WHERE p.graph_id = d.graph_id AND p.owner_id = d.id) AS fetched
+FROM degrees d WHERE d.degree = 0
+"""
+
+ENTITY_ROSTER_MEMBERSHIPS_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE, DEGREE_CTE) + """
+SELECT id, arg_min(name, graph_id) AS name, CAST(count(DISTINCT graph_id) AS BIGINT) AS n_graphs,
+       CAST(sum(strength) AS BIGINT) AS total_weight
+FROM degrees GROUP BY id
+"""
+
+DEGREE_DISTRIBUTION_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE, DEGREE_CTE) + """
+SELECT graph_id, degree, CAST(count(*) AS BIGINT) AS n_entities FROM degrees GROUP BY ALL
+"""
+
+VALID_MATRICES_CTE = """
+uniq AS (SELECT DISTINCT matrix_id, i, vector FROM weight_matrices),
+judged AS (
+  SELECT matrix_id, count(*) AS n
+  FROM uniq GROUP BY matrix_id
+  HAVING count(DISTINCT i) = count(*) AND min(i) = 0 AND max(i) = count(*) - 1
+     AND min(len(vector)) = count(*) AND max(len(vector)) = count(*)
+     AND bool_and(list_count(vector) = len(vector)) AND bool_and(coalesce(list_min(vector), 0) >= 0)
+),
+vrows AS (SELECT u.matrix_id, u.i, u.vector, j.n FROM uniq u JOIN judged j USING (matrix_id)),
+cells AS (
+  SELECT matrix_id, i, n, CAST(generate_subscripts(vector, 1) - 1 AS INTEGER) AS j, unnest(vector) AS value
+  FROM vrows
+)
+"""
+
+MATRIX_TO_CELLS_SQL = _with(VALID_MATRICES_CTE) + "SELECT matrix_id, i, j, value FROM cells WHERE value <> 0"
+
+NODE_STRENGTH_SQL = _with(VALID_MATRICES_CTE) + """
+SELECT matrix_id, i, CAST(list_sum(vector) AS BIGINT) AS value FROM vrows
+"""
+
+GRAPH_SCALE_SQL = _with(VALID_MATRICES_CTE) + """
+SELECT matrix_id, CAST(n AS INTEGER) AS n, CAST(sum(list_sum(vector)) AS BIGINT) AS total,
+       least(0.15, pi() / n) AS padding,
+       CASE WHEN sum(list_sum(vector)) > 0 THEN (2 * pi() - least(0.15, pi() / n) * n) / sum(list_sum(vector)) END AS k
+FROM vrows GROUP BY matrix_id, n
+"""
+
+NEIGHBOR_ORDER_SQL = _with(VALID_MATRICES_CTE) + """
+SELECT matrix_id, i, j, CAST(((i - 1 - j) % n + n) % n AS INTEGER) AS pos, value FROM cells
+"""
+
+GROUP_INTERVALS_SQL = _with(VALID_MATRICES_CTE) + """
+, s AS (
+  SELECT matrix_id, i, n, CAST(list_sum(vector) AS BIGINT) AS value,
+         coalesce(sum(list_sum(vector)) OVER (PARTITION BY matrix_id ORDER BY i
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+         sum(list_sum(vector)) OVER (PARTITION BY matrix_id) AS total
+  FROM vrows
+),
+k AS (SELECT *, least(0.15, pi() / n) AS p,
+             CASE WHEN total > 0 THEN (2 * pi() - least(0.15, pi() / n) * n) / total END AS k FROM s)
+SELECT matrix_id, i, value, k * before + p * i AS start_angle, k * before + p * i + k * value AS end_angle FROM k
+"""
+
+PAIR_RECIPROCALS_SQL = _with(VALID_MATRICES_CTE) + """
+SELECT x.matrix_id, x.i, x.j, x.value AS v_ij, y.value AS v_ji
+FROM cells x JOIN cells y ON y.matrix_id = x.matrix_id AND y.i = x.j AND y.j = x.i
+WHERE x.i <= x.j
+"""
+
+HOVER_POPULARITY_SQL = """
+SELECT graph_id, kind, source_idx, target_idx,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS n_events, CAST(count(DISTINCT viewer_id) AS BIGINT) AS n_viewers,
+       min(occurred_at) AS first_at, max(occurred_at) AS last_at
+FROM hover_events GROUP BY ALL
+"""
+
+APPROX_DAILY_VIEWERS_EXACT_SQL = """
+SELECT graph_id, CAST(occurred_at AS DATE) AS day, CAST(count(DISTINCT viewer_id) AS BIGINT) AS approx_viewers
+FROM hover_events GROUP BY ALL
+"""
