@@ -43,31 +43,39 @@ def validate_rows(rows: DataFrame, key: str = "matrix_id") -> tuple[DataFrame, D
     A matrix is valid when, after dropping exact repeated rows, its rows are
     exactly ``0..n-1`` (``n`` their count) and each vector has ``n`` non-null,
     non-negative elements. The quarantine has one row per invalid matrix and the
-    first rule it breaks.
+    first rule it breaks. Every check is a window over the matrix, so validation
+    and the layout that follows share one hash exchange on the key; a matrix
+    has at most a few dozen rows.
     """
-    unique = rows.dropDuplicates([key, "i", "vector"])
-    stats = unique.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("i").alias("n_distinct"),
-        F.min("i").alias("min_i"),
-        F.max("i").alias("max_i"),
-        F.min(F.size("vector")).alias("min_len"),
-        F.max(F.size("vector")).alias("max_len"),
-        F.max(F.exists("vector", lambda x: x.isNull()).cast("int")).alias("any_null"),
-        F.max(F.exists("vector", lambda x: x < 0).cast("int")).alias("any_negative"),
+    copies = Window.partitionBy(key, "i", "vector").orderBy("i")
+    unique = rows.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
+    whole = Window.partitionBy(key)
+    n = F.count(F.lit(1)).over(whole)
+    judged = unique.select(
+        key,
+        F.col("i").cast("int").alias("i"),
+        "vector",
+        n.alias("n_rows"),
+        F.size(F.collect_set("i").over(whole)).alias("n_distinct"),
+        F.min("i").over(whole).alias("min_i"),
+        F.max("i").over(whole).alias("max_i"),
+        F.min(F.size("vector")).over(whole).alias("min_len"),
+        F.max(F.size("vector")).over(whole).alias("max_len"),
+        F.max(F.exists("vector", lambda x: x.isNull()).cast("int")).over(whole).alias("any_null"),
+        F.max(F.exists("vector", lambda x: x < 0).cast("int")).over(whole).alias("any_negative"),
     )
-    n = F.col("n_rows")
+    rows_n = F.col("n_rows")
     reason = (
-        F.when(F.col("n_distinct") < n, F.lit("repeated_row_index"))
-        .when((F.col("min_i") != 0) | (F.col("max_i") != n - 1), F.lit("missing_row"))
-        .when((F.col("min_len") != n) | (F.col("max_len") != n), F.lit("ragged_row"))
+        F.when(F.col("n_distinct") < rows_n, F.lit("repeated_row_index"))
+        .when((F.col("min_i") != 0) | (F.col("max_i") != rows_n - 1), F.lit("missing_row"))
+        .when((F.col("min_len") != rows_n) | (F.col("max_len") != rows_n), F.lit("ragged_row"))
         .when(F.col("any_null") > 0, F.lit("null_element"))
         .when(F.col("any_negative") > 0, F.lit("negative_element"))
     )
-    judged = stats.select(key, n.cast("int").alias("n"), reason.alias("reason"))
-    quarantine = judged.filter(F.col("reason").isNotNull())
-    valid = unique.join(judged.filter(F.col("reason").isNull()).select(key, "n"), key)
-    return valid.select(key, F.col("i").cast("int").alias("i"), "vector", "n"), quarantine
+    judged = judged.withColumn("reason", reason).withColumn("n", rows_n.cast("int"))
+    valid = judged.filter(F.col("reason").isNull()).select(key, "i", "vector", "n")
+    quarantine = judged.filter(F.col("reason").isNotNull()).select(key, "n", "reason").distinct()
+    return valid, quarantine
 
 
 def row_sum(vector: Column) -> Column:
