@@ -136,3 +136,21 @@ def hover_popularity(spark: SparkSession, folder: str) -> DataFrame:
 def hover_tooltips(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return explore.hover_tooltips(t.hover_events, _profiles(t))
+
+
+def roster_chord_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked chords of every roster's live collaboration graph, without a saved document.
+
+    The roster's weight vectors (as a profile document would store them) are laid
+    out directly, so the page can be drawn from the current searches and fetches.
+    """
+    from duetto.operators.graph import adjacency_vectors
+    from duetto.plans import base
+
+    t = Tables(spark, folder)
+    entities = base.roster_entities(t)
+    vectors = adjacency_vectors(base.roster_edges(t, entities), entities)
+    rows = vectors.select(
+        "graph_id", F.col("idx").alias("i"), F.col("colaborations").alias("vector"), F.size("colaborations").alias("n")
+    )
+    return lay.chords(rows, key="graph_id")
