@@ -62,8 +62,7 @@ def fastrp_embeddings(edges: DataFrame, dim: int = EMBEDDING_DIM, rounds: int =
         )
         current = _cut(_l2_normalised(step))
         total = current if total is None else total.unionByName(current)
-        total = _cut(total.groupBy("id", "dim").agg(F.sum("value").alias("value")))
-    final = _l2_normalised(total)
+    final = _l2_normalised(total.groupBy("id", "dim").agg(F.sum("value").alias("value")))
     dense = nodes.select("id", F.explode(F.sequence(F.lit(0), F.lit(dim - 1))).alias("dim")).join(
         final, ["id", "dim"], "left"
     )
@@ -183,7 +182,8 @@ def type_model() -> Pipeline:
 
 def predict_types(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fit on artists with a known type; return (predictions for unknown types, model inputs)."""
-    prepared = features.withColumn("name_text", F.lower(F.coalesce("name", F.lit(""))))
+    # The model makes many passes over its input; materialise the features once.
+    prepared = _cut(features.withColumn("name_text", F.lower(F.coalesce("name", F.lit("")))))
     known = prepared.filter(F.col("type").isNotNull())
     unknown = prepared.filter(F.col("type").isNull())
     model = type_model().fit(known)
