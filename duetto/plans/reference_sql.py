@@ -324,3 +324,119 @@ APPROX_DAILY_VIEWERS_EXACT_SQL = """
 SELECT graph_id, CAST(occurred_at AS DATE) AS day, CAST(count(DISTINCT viewer_id) AS BIGINT) AS approx_viewers
 FROM hover_events GROUP BY ALL
 """
+
+READ_SEARCH_RESULTS_SQL = _with(ENTITIES_CTE) + "SELECT graph_id, seed_pos, request_id, artists FROM cur_search"
+
+PROJECT_ENTITY_SQL = _with(ENTITIES_CTE) + """
+SELECT graph_id, seed_pos, h.id AS id, h.name AS name, h.area.name AS country, h['begin-area'].name AS city,
+       h.type AS type, h.gender AS gender
+FROM first_hit
+"""
+
+NORMALIZE_KIND_SQL = _with(ENTITIES_CTE) + """
+SELECT graph_id, seed_pos, h.id AS id,
+       CASE WHEN h.type = 'Person' THEN 'author' ELSE h.type END AS type,
+       CASE WHEN h.type = 'Person' THEN h.gender ELSE 'NA' END AS gender
+FROM first_hit
+"""
+
+RECODE_LABELS_SQL = _with(ENTITIES_CTE) + """
+, lab AS (
+  SELECT field, value, min(regexp_replace(label, '^\\s+|\\s+$', '', 'g')) AS label FROM label_maps GROUP BY ALL
+)
+SELECT e.graph_id, e.idx, coalesce(g.label, e.gender) AS gender_label, coalesce(t.label, e.type) AS type_label,
+       coalesce(c.label, e.country) AS country_label
+FROM ents e
+LEFT JOIN lab g ON g.field = 'gender' AND g.value = e.gender
+LEFT JOIN lab t ON t.field = 'type' AND t.value = e.type
+LEFT JOIN lab c ON c.field = 'country' AND c.value = e.country
+"""
+
+ATTACH_CATALOG_SQL = _with(ENTITIES_CTE, RELEASES_CTE) + """
+SELECT l.graph_id, e.idx, l.owner_id, l.release_pos, l.title
+FROM listed l JOIN ents e ON e.graph_id = l.graph_id AND e.id = l.owner_id
+WHERE l.release_pos < 100
+"""
+
+COLLECT_TITLES_SQL = _with(RELEASES_CTE) + """
+SELECT graph_id, owner_id, list_transform(releases[1:100], lambda r: r.title) AS record_list FROM cur_cat
+"""
+
+REQUIRE_RECORDING_SQL = _with(CREDITS_CTE) + "SELECT * FROM credits WHERE has_recording"
+
+DROP_SELF_PAIRS_SQL = _with(CREDITS_CTE) + """
+SELECT * FROM credits WHERE has_recording AND credited_id IS NOT NULL AND credited_id <> owner_id
+"""
+
+RESTRICT_TO_ROSTER_SQL = _with(ENTITIES_CTE, CREDITS_CTE) + """
+SELECT * FROM credits c
+WHERE has_recording AND credited_id IS NOT NULL AND credited_id <> owner_id
+  AND EXISTS (SELECT 1 FROM ents o WHERE o.graph_id = c.graph_id AND o.id = c.owner_id)
+  AND EXISTS (SELECT 1 FROM ents d WHERE d.graph_id = c.graph_id AND d.id = c.credited_id)
+"""
+
+DENSIFY_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE) + """
+SELECT e.graph_id, e.idx AS i, o.idx AS j, CAST(coalesce(d.n_titles, 0) AS BIGINT) AS value
+FROM ents e JOIN ents o ON o.graph_id = e.graph_id
+LEFT JOIN directed d ON d.graph_id = e.graph_id AND d.src = e.id AND d.dst = o.id
+"""
+
+NEIGHBOURS_CTE = """
+nb AS (SELECT graph_id, a AS id, b AS other, weight FROM edges UNION ALL SELECT graph_id, b, a, weight FROM edges)
+"""
+
+ADJACENCY_VECTORS_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE, NEIGHBOURS_CTE) + """
+SELECT e.graph_id, e.idx, e.id, list(CAST(coalesce(w.weight, 0) AS BIGINT) ORDER BY o.idx) AS colaborations
+FROM ents e JOIN ents o ON o.graph_id = e.graph_id
+LEFT JOIN nb w ON w.graph_id = e.graph_id AND w.id = e.id AND w.other = o.id
+GROUP BY e.graph_id, e.idx, e.id
+"""
+
+PAIR_KEY_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE) + """
+SELECT x.graph_id, x.a, x.b, x.a || '+' || x.b AS id_key,
+       CAST(ea.idx AS VARCHAR) || '-' || CAST(eb.idx AS VARCHAR) AS idx_key
+FROM edges x
+JOIN ents ea ON ea.graph_id = x.graph_id AND ea.id = x.a
+JOIN ents eb ON eb.graph_id = x.graph_id AND eb.id = x.b
+"""
+
+TRIANGLE_COUNTS_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE, DEGREE_CTE, NEIGHBOURS_CTE) + """
+, tri AS (
+  SELECT x.graph_id, x.id, count(*) AS t
+  FROM nb x
+  JOIN nb y ON y.graph_id = x.graph_id AND y.id = x.id AND x.other < y.other
+  JOIN nb z ON z.graph_id = x.graph_id AND z.id = x.other AND z.other = y.other
+  GROUP BY ALL
+)
+SELECT d.graph_id, d.idx, CAST(coalesce(tri.t, 0) AS BIGINT) AS triangles,
+       CASE WHEN d.degree >= 2 THEN coalesce(tri.t, 0) / (d.degree * (d.degree - 1) / 2.0) END AS clustering
+FROM degrees d LEFT JOIN tri ON tri.graph_id = d.graph_id AND tri.id = d.id
+"""
+
+CHORD_PAIRS_CTE = """
+pairs AS (
+  SELECT x.matrix_id, x.i, x.j, x.value AS v_ij, y.value AS v_ji
+  FROM cells x JOIN cells y ON y.matrix_id = x.matrix_id AND y.i = x.j AND y.j = x.i
+  WHERE x.i <= x.j
+),
+nonempty AS (SELECT * FROM pairs WHERE v_ij <> 0 OR v_ji <> 0),
+oriented AS (
+  SELECT matrix_id, i AS lo, j AS hi,
+         CASE WHEN v_ij < v_ji THEN j ELSE i END AS source_idx,
+         CASE WHEN v_ij < v_ji THEN i ELSE j END AS target_idx,
+         CASE WHEN v_ij < v_ji THEN v_ji ELSE v_ij END AS source_value,
+         CASE WHEN v_ij < v_ji THEN v_ij ELSE v_ji END AS target_value
+  FROM nonempty
+)
+"""
+
+DROP_EMPTY_PAIRS_SQL = _with(VALID_MATRICES_CTE, CHORD_PAIRS_CTE) + "SELECT * FROM nonempty"
+
+ORIENT_PAIRS_SQL = _with(VALID_MATRICES_CTE, CHORD_PAIRS_CTE) + "SELECT * FROM oriented"
+
+RANK_CHORDS_SQL = _with(VALID_MATRICES_CTE, CHORD_PAIRS_CTE) + """
+SELECT matrix_id, lo, hi, (source_value + target_value) / 2.0 AS mean_value,
+       CAST(row_number() OVER (PARTITION BY matrix_id ORDER BY (source_value + target_value) / 2.0 DESC, lo, hi)
+            AS INTEGER) AS chord_rank
+FROM oriented
+"""

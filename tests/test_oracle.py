@@ -38,6 +38,22 @@ CASES = {
     "group_intervals": (layout.group_intervals, sql.GROUP_INTERVALS_SQL),
     "pair_reciprocals": (layout.pair_reciprocals, sql.PAIR_RECIPROCALS_SQL),
     "hover_popularity": (layout.hover_popularity, sql.HOVER_POPULARITY_SQL),
+    "read_search_results": (entities.read_search_results, sql.READ_SEARCH_RESULTS_SQL),
+    "project_entity": (entities.project_entity, sql.PROJECT_ENTITY_SQL),
+    "normalize_kind": (entities.normalize_kind, sql.NORMALIZE_KIND_SQL),
+    "recode_labels": (entities.recode_labels, sql.RECODE_LABELS_SQL),
+    "attach_catalog": (catalog.attach_catalog, sql.ATTACH_CATALOG_SQL),
+    "collect_titles": (catalog.collect_titles, sql.COLLECT_TITLES_SQL),
+    "require_recording": (catalog.require_recording, sql.REQUIRE_RECORDING_SQL),
+    "drop_self_pairs": (catalog.drop_self_pairs, sql.DROP_SELF_PAIRS_SQL),
+    "restrict_to_roster": (catalog.restrict_to_roster, sql.RESTRICT_TO_ROSTER_SQL),
+    "densify": (graph.densify, sql.DENSIFY_SQL),
+    "adjacency_vectors": (graph.adjacency_vectors, sql.ADJACENCY_VECTORS_SQL),
+    "pair_key": (graph.pair_key, sql.PAIR_KEY_SQL),
+    "triangle_counts": (graph.triangle_counts, sql.TRIANGLE_COUNTS_SQL),
+    "drop_empty_pairs": (layout.drop_empty_pairs, sql.DROP_EMPTY_PAIRS_SQL),
+    "orient_pairs": (layout.orient_pairs, sql.ORIENT_PAIRS_SQL),
+    "rank_chords": (layout.rank_chords, sql.RANK_CHORDS_SQL),
 }
 
 
