@@ -51,7 +51,7 @@ def validate_rows(rows: DataFrame, key: str = "matrix_id") -> tuple[DataFrame, D
     unique = rows.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
     whole = Window.partitionBy(key)
     n = F.count(F.lit(1)).over(whole)
-    judged = unique.select(
+    checked = unique.select(
         key,
         F.col("i").cast("int").alias("i"),
         "vector",
@@ -72,9 +72,9 @@ def validate_rows(rows: DataFrame, key: str = "matrix_id") -> tuple[DataFrame, D
         .when(F.col("any_null") > 0, F.lit("null_element"))
         .when(F.col("any_negative") > 0, F.lit("negative_element"))
     )
-    judged = judged.withColumn("reason", reason).withColumn("n", rows_n.cast("int"))
-    valid = judged.filter(F.col("reason").isNull()).select(key, "i", "vector", "n")
-    quarantine = judged.filter(F.col("reason").isNotNull()).select(key, "n", "reason").distinct()
+    checked = checked.withColumn("reason", reason).withColumn("n", rows_n.cast("int"))
+    valid = checked.filter(F.col("reason").isNull()).select(key, "i", "vector", "n")
+    quarantine = checked.filter(F.col("reason").isNotNull()).select(key, "n", "reason").distinct()
     return valid, quarantine
 
 

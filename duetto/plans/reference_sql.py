@@ -263,14 +263,14 @@ SELECT graph_id, degree, CAST(count(*) AS BIGINT) AS n_entities FROM degrees GRO
 
 VALID_MATRICES_CTE = """
 uniq AS (SELECT DISTINCT matrix_id, i, vector FROM weight_matrices),
-judged AS (
+checked AS (
   SELECT matrix_id, count(*) AS n
   FROM uniq GROUP BY matrix_id
   HAVING count(DISTINCT i) = count(*) AND min(i) = 0 AND max(i) = count(*) - 1
      AND min(len(vector)) = count(*) AND max(len(vector)) = count(*)
      AND bool_and(list_count(vector) = len(vector)) AND bool_and(coalesce(list_min(vector), 0) >= 0)
 ),
-vrows AS (SELECT u.matrix_id, u.i, u.vector, j.n FROM uniq u JOIN judged j USING (matrix_id)),
+vrows AS (SELECT u.matrix_id, u.i, u.vector, j.n FROM uniq u JOIN checked j USING (matrix_id)),
 cells AS (
   SELECT matrix_id, i, n, CAST(generate_subscripts(vector, 1) - 1 AS INTEGER) AS j, unnest(vector) AS value
   FROM vrows
