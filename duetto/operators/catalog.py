@@ -56,17 +56,21 @@ def attach_catalog(entities: DataFrame, releases: DataFrame) -> DataFrame:
     )
 
 
-def flatten_credits(releases: DataFrame, keys: Sequence[str] = ("graph_id", "owner_id")) -> DataFrame:
+def flatten_credits(
+    releases: DataFrame, keys: Sequence[str] = ("graph_id", "owner_id"), carry: Sequence[str] = ()
+) -> DataFrame:
     """Unnest releases to one row per track credit.
 
     Positions are array positions. Empty or null arrays give no rows, and a track is
-    never multiplied by the entries of its recording map.
+    never multiplied by the entries of its recording map. ``carry`` names further
+    release-level columns to keep on every credit.
     """
+    carry = list(carry)
     media = releases.select(
-        *keys, "release_pos", "title", F.posexplode("media").alias("medium_pos", "medium")
+        *keys, "release_pos", "title", *carry, F.posexplode("media").alias("medium_pos", "medium")
     )
     tracks = media.select(
-        *keys, "release_pos", "medium_pos", "title", F.posexplode("medium.tracks").alias("track_pos", "track")
+        *keys, "release_pos", "medium_pos", "title", *carry, F.posexplode("medium.tracks").alias("track_pos", "track")
     )
     credits = tracks.select(
         *keys,
@@ -74,6 +78,7 @@ def flatten_credits(releases: DataFrame, keys: Sequence[str] = ("graph_id", "own
         "medium_pos",
         "track_pos",
         "title",
+        *carry,
         F.coalesce(F.size("track.recording") > 0, F.lit(False)).alias("has_recording"),
         F.posexplode("track.artist-credit").alias("credit_pos", "credit"),
     )
@@ -84,6 +89,7 @@ def flatten_credits(releases: DataFrame, keys: Sequence[str] = ("graph_id", "own
         F.col("track_pos").cast("int").alias("track_pos"),
         F.col("credit_pos").cast("int").alias("credit_pos"),
         "title",
+        *carry,
         "has_recording",
         F.col("credit.artist.id").alias("credited_id"),
     )

@@ -57,6 +57,37 @@ def roster_directed(pages: DataFrame, entities: DataFrame) -> DataFrame:
     return count_collaborations(credits)
 
 
+def release_year(date):
+    """The year of a release date written YYYY-MM-DD or YYYY; null otherwise."""
+    return F.when(date.rlike("^[0-9]{4}"), F.substring(date, 1, 4).cast("int"))
+
+
+def roster_directed_by_year(pages: DataFrame, entities: DataFrame) -> DataFrame:
+    """D(src, dst) split by release year: distinct titles per owner, credited entity and year.
+
+    ``pages`` must carry each release's ``date``. A title released in several years
+    counts once in each of them; releases without a readable year form a null year.
+    """
+    ids = entities.select("graph_id", "id")
+    owned = current_catalogs(pages).join(ids.withColumnRenamed("id", "owner_id"), ["graph_id", "owner_id"], "left_semi")
+    dated = cap_page(owned).select(
+        "graph_id", "owner_id", F.posexplode("releases").alias("release_pos", "release")
+    ).select(
+        "graph_id",
+        "owner_id",
+        F.col("release_pos").cast("int").alias("release_pos"),
+        F.col("release.title").alias("title"),
+        release_year(F.col("release.date")).alias("year"),
+        F.col("release.media").alias("media"),
+    )
+    credits = drop_self_pairs(require_recording(flatten_credits(dated, carry=["year"]))).join(
+        ids.withColumnRenamed("id", "credited_id"), ["graph_id", "credited_id"], "left_semi"
+    )
+    return credits.groupBy("graph_id", F.col("owner_id").alias("src"), F.col("credited_id").alias("dst"), "year").agg(
+        F.count_distinct(F.struct("title")).alias("n_titles")
+    )
+
+
 def global_directed(pages: DataFrame) -> DataFrame:
     """Directed counts over the whole catalogue: each owner's current fetch, any credit."""
     catalogs = current_catalogs_by_owner(pages)

@@ -86,3 +86,12 @@ def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     entities = base.roster_entities(t)
     return graph.triangle_counts(entities, base.roster_edges(t, entities))
+
+
+def collaborations_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Directed distinct-title counts between roster entities, split by release year."""
+    from duetto import schemas
+
+    t = Tables(spark, folder)
+    pages = t.read("catalog_pages", schemas.CATALOG_PAGES_DATED_CREDIT_PATH)
+    return graph.roster_directed_by_year(pages, base.roster_ids(t))

@@ -440,3 +440,32 @@ SELECT matrix_id, lo, hi, (source_value + target_value) / 2.0 AS mean_value,
             AS INTEGER) AS chord_rank
 FROM oriented
 """
+
+COLLABORATIONS_BY_YEAR_SQL = _with(ENTITIES_CTE) + """
+, cur_cat AS (
+  SELECT * FROM catalog_pages
+  QUALIFY row_number() OVER (PARTITION BY graph_id, owner_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+rel AS (
+  SELECT graph_id, owner_id, unnest(releases) AS r, generate_subscripts(releases, 1) - 1 AS release_pos FROM cur_cat
+),
+med AS (
+  SELECT graph_id, owner_id, r.title AS title,
+         CASE WHEN regexp_matches(r.date, '^[0-9]{4}') THEN CAST(substr(r.date, 1, 4) AS INTEGER) END AS year,
+         unnest(r.media) AS m
+  FROM rel WHERE release_pos < 100
+),
+trk AS (SELECT graph_id, owner_id, title, year, unnest(m.tracks) AS t FROM med),
+cr AS (
+  SELECT graph_id, owner_id, title, year, coalesce(cardinality(t.recording) > 0, false) AS has_recording,
+         unnest(t['artist-credit']) AS c
+  FROM trk
+)
+SELECT c.graph_id, c.owner_id AS src, c.c.artist.id AS dst, c.year,
+       CAST(count(DISTINCT c.title) + max(CASE WHEN c.title IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_titles
+FROM cr c
+JOIN ents o ON o.graph_id = c.graph_id AND o.id = c.owner_id
+JOIN ents d ON d.graph_id = c.graph_id AND d.id = c.c.artist.id
+WHERE c.has_recording AND c.c.artist.id IS NOT NULL AND c.c.artist.id <> c.owner_id
+GROUP BY ALL
+"""

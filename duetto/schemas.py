@@ -130,6 +130,11 @@ CREDIT_PATH_RELEASE = _struct(
 
 CATALOG_PAGES_CREDIT_PATH = _struct(*PAGE_HEADER_FIELDS, ("releases", T.ArrayType(CREDIT_PATH_RELEASE)))
 
+# The credit path with each release's date, for counts split by release year.
+DATED_CREDIT_PATH_RELEASE = T.StructType([*CREDIT_PATH_RELEASE.fields, T.StructField("date", STR, True)])
+
+CATALOG_PAGES_DATED_CREDIT_PATH = _struct(*PAGE_HEADER_FIELDS, ("releases", T.ArrayType(DATED_CREDIT_PATH_RELEASE)))
+
 # The listing path reads release ids and titles, and one small leaf of each
 # medium so that the number of media can be counted without decoding tracks.
 LISTING_RELEASE = _struct(

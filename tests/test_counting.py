@@ -95,3 +95,18 @@ def test_title_variants_fold_case_and_space(spark):
     pages = pages_df(spark, [page(1, 5, "P", [release("Straße"), release("STRASSE "), release("Other")])])
     variants = cat.title_case_variants(cat.explode_releases(current_catalogs(pages))).collect()
     assert [(r.folded, r.variants, r.n_releases) for r in variants] == [("strasse", ["STRASSE ", "Straße"], 2)]
+
+
+def test_yearly_counts_split_titles_by_release_year(spark):
+    from builders import at
+    from duetto import schemas
+
+    def dated(title, date, credits):
+        return (f"rel-{title}-{date}", title, [([({"id": "r"}, [((c,),) for c in credits])],)], date)
+
+    searches = responses_df(spark, [response(1, 3, 0, [hit("P")]), response(2, 3, 1, [hit("Q")])])
+    releases = [dated("Song", "2001-05-01", ["Q"]), dated("Song", "2003", ["Q"]), dated("Other", "2001", ["Q"]), dated("Odd", None, ["Q"])]
+    row = (1, 3, "P", at(0), at(0), 0, 100, 4, releases)
+    pages = spark.createDataFrame([row], schemas.CATALOG_PAGES_DATED_CREDIT_PATH)
+    got = {(r.src, r.dst, r.year): r.n_titles for r in graph.roster_directed_by_year(pages, _entities(searches)).collect()}
+    assert got == {("P", "Q", 2001): 2, ("P", "Q", 2003): 1, ("P", "Q", None): 1}

@@ -54,6 +54,7 @@ CASES = {
     "drop_empty_pairs": (layout.drop_empty_pairs, sql.DROP_EMPTY_PAIRS_SQL),
     "orient_pairs": (layout.orient_pairs, sql.ORIENT_PAIRS_SQL),
     "rank_chords": (layout.rank_chords, sql.RANK_CHORDS_SQL),
+    "collaborations_by_year": (graph.collaborations_by_year, sql.COLLABORATIONS_BY_YEAR_SQL),
 }
 
 
