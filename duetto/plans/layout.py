@@ -69,9 +69,11 @@ def chord_layout_from_matrices(spark: SparkSession, folder: str, output: str | N
     output = output or work_folder(spark, "chord-layout-matrices")
     valid, quarantine = lay.validate_rows(Tables(spark, folder).weight_matrices)
     quarantine.write.parquet(f"{output}/quarantine")
+    valid = valid.persist()  # feeds both written tables
     groups = lay.group_intervals(valid).select("matrix_id", "i", F.col("s").alias("value"), "start_angle", "end_angle")
     groups.write.parquet(f"{output}/groups")
     lay.chords(valid).write.parquet(f"{output}/chords")
+    valid.unpersist()
     return spark.read.parquet(f"{output}/chords")
 
 
@@ -100,7 +102,7 @@ def ingest_network_documents(spark: SparkSession, folder: str, output: str | Non
 def chord_layout_from_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Node arcs (with names) and a chords table for each graph's current document."""
     output = output or work_folder(spark, "chord-layout-documents")
-    profiles = _profiles(Tables(spark, folder))
+    profiles = _profiles(Tables(spark, folder)).persist()  # feeds both written tables
     rows = profile_rows(profiles)
     groups = lay.group_intervals(rows, key="graph_id").select(
         "graph_id", F.col("i").alias("idx"), F.col("s").alias("value"), "start_angle", "end_angle"
@@ -110,6 +112,7 @@ def chord_layout_from_documents(spark: SparkSession, folder: str, output: str |
     )
     lay.chords(rows, key="graph_id").write.parquet(f"{output}/chords")
     nodes.write.parquet(f"{output}/nodes")
+    profiles.unpersist()
     return spark.read.parquet(f"{output}/nodes")
 
 
