@@ -10,7 +10,7 @@ broadcasts the profiles when they are small and splits skewed partitions otherwi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duetto.operators.layout import row_sum
@@ -120,3 +120,71 @@ def hover_tooltips(hovers: DataFrame, profiles: DataFrame) -> DataFrame:
         )
     )
     return groups.select(*cols).unionByName(chords.select(*cols))
+
+
+def viewer_paths(hovers: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """Every distinct hover placed in its viewer's session, numbered in visiting order.
+
+    A viewer's session ends when more than ``gap_seconds`` pass without a hover; the
+    next hover starts a new one. Each row keeps the hovered node or chord with
+    ``session_start`` (the time of the session's first hover) and ``step`` (1 for
+    that hover, counting hovers in (time, event id) order).
+
+    A viewer's events are never gathered into one task: one automated viewer makes
+    a large share of all hovers. Events are partitioned by viewer and time bucket
+    (``bucket_seconds``), and everything that crosses a bucket edge (the previous
+    hover's time, the count of earlier hovers, the latest session start) comes from
+    one summary row per non-empty viewer bucket, which is small and bounded by the
+    time span rather than by the number of events.
+    """
+    t = F.unix_micros("occurred_at")
+    events = (
+        hovers.dropDuplicates(["event_id"])
+        .select("viewer_id", "event_id", "occurred_at", "graph_id", "kind", "source_idx", "target_idx")
+        .withColumn("t", t)
+        .withColumn("bucket", F.floor(t / F.lit(bucket_seconds * 1_000_000)))
+    )
+    gap_us = gap_seconds * 1_000_000
+    by_viewer = Window.partitionBy("viewer_id").orderBy("bucket")
+    earlier = by_viewer.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (
+        events.groupBy("viewer_id", "bucket")
+        .agg(F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n"))
+        .select(
+            "viewer_id",
+            "bucket",
+            F.lag("last_t").over(by_viewer).alias("prev_bucket_t"),
+            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        )
+    )
+    in_bucket = Window.partitionBy("viewer_id", "bucket").orderBy("t", "event_id")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_t = F.coalesce(F.lag("t").over(in_bucket), F.col("prev_bucket_t"))
+    placed = (
+        events.join(buckets, ["viewer_id", "bucket"])
+        .withColumn("pos", F.col("before") + F.row_number().over(in_bucket))
+        .withColumn("opens", prev_t.isNull() | (F.col("t") - prev_t > gap_us))
+        .withColumn("start_t", F.max(F.when(F.col("opens"), F.col("t"))).over(so_far))
+        .withColumn("start_pos", F.max(F.when(F.col("opens"), F.col("pos"))).over(so_far))
+    )
+    carried = (
+        placed.groupBy("viewer_id", "bucket")
+        .agg(F.max("start_t").alias("last_start_t"), F.max("start_pos").alias("last_start_pos"))
+        .select(
+            "viewer_id",
+            "bucket",
+            F.max("last_start_t").over(earlier).alias("carried_t"),
+            F.max("last_start_pos").over(earlier).alias("carried_pos"),
+        )
+    )
+    return placed.join(carried, ["viewer_id", "bucket"]).select(
+        "viewer_id",
+        F.timestamp_micros(F.coalesce("start_t", "carried_t")).alias("session_start"),
+        (F.col("pos") - F.coalesce("start_pos", "carried_pos") + 1).alias("step"),
+        "event_id",
+        "occurred_at",
+        "graph_id",
+        "kind",
+        "source_idx",
+        "target_idx",
+    )

@@ -136,6 +136,11 @@ def hover_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return explore.hover_popularity(Tables(spark, folder).hover_events)
 
 
+def viewer_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each viewer's hovers split into sessions (30 minutes of inactivity) and numbered in order."""
+    return explore.viewer_paths(Tables(spark, folder).hover_events)
+
+
 def hover_tooltips(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return explore.hover_tooltips(t.hover_events, _profiles(t))

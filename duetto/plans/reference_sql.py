@@ -469,3 +469,23 @@ JOIN ents d ON d.graph_id = c.graph_id AND d.id = c.c.artist.id
 WHERE c.has_recording AND c.c.artist.id IS NOT NULL AND c.c.artist.id <> c.owner_id
 GROUP BY ALL
 """
+
+VIEWER_PATHS_SQL = """
+WITH ev AS (
+  SELECT * FROM hover_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1
+),
+marked AS (
+  SELECT *, lag(occurred_at) OVER (PARTITION BY viewer_id ORDER BY occurred_at, event_id) AS prev_at,
+         row_number() OVER (PARTITION BY viewer_id ORDER BY occurred_at, event_id) AS pos
+  FROM ev
+),
+opened AS (
+  SELECT *, sum(CASE WHEN prev_at IS NULL OR occurred_at - prev_at > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY viewer_id ORDER BY occurred_at, event_id) AS session_no
+  FROM marked
+)
+SELECT viewer_id, min(occurred_at) OVER s AS session_start, pos - min(pos) OVER s + 1 AS step,
+       event_id, occurred_at, graph_id, kind, source_idx, target_idx
+FROM opened
+WINDOW s AS (PARTITION BY viewer_id, session_no)
+"""

@@ -38,6 +38,7 @@ CASES = {
     "group_intervals": (layout.group_intervals, sql.GROUP_INTERVALS_SQL),
     "pair_reciprocals": (layout.pair_reciprocals, sql.PAIR_RECIPROCALS_SQL),
     "hover_popularity": (layout.hover_popularity, sql.HOVER_POPULARITY_SQL),
+    "viewer_paths": (layout.viewer_paths, sql.VIEWER_PATHS_SQL),
     "read_search_results": (entities.read_search_results, sql.READ_SEARCH_RESULTS_SQL),
     "project_entity": (entities.project_entity, sql.PROJECT_ENTITY_SQL),
     "normalize_kind": (entities.normalize_kind, sql.NORMALIZE_KIND_SQL),
