@@ -81,6 +81,11 @@ def _profiles(t: Tables) -> DataFrame:
     return current_profiles(t.network_documents)
 
 
+def saved_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile rows of each graph's current saved document; array position becomes ``idx``."""
+    return _profiles(Tables(spark, folder))
+
+
 def document_chords(profiles: DataFrame) -> DataFrame:
     """The ranked chords of every current document's matrix, keyed by graph_id."""
     return lay.chords(profile_rows(profiles), key="graph_id")

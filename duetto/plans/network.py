@@ -15,7 +15,7 @@ from duetto.operators import graph
 from duetto.operators.current import current_catalogs
 from duetto.plans import base
 from duetto.session import work_folder
-from duetto.sources.json_io import assemble_network, read_network, write_network
+from duetto.sources.json_io import DOCUMENT_LINE, assemble_network, read_network, write_network
 from duetto.sources.store import SnapshotStore
 from duetto.sources.tables import Tables
 
@@ -44,6 +44,22 @@ def network_profiles(t: Tables) -> DataFrame:
     )
 
 
+def _commit_documents(spark: SparkSession, folder: str, output: str | None) -> str:
+    """Write a new set of documents under ``output``, commit it as current and return its path."""
+    store = SnapshotStore(spark, output or work_folder(spark, "network-documents-out"))
+    last = store.last_commit()
+    run = last["run"] + 1
+    version = store.new_version(run)
+    path = store.table_path("documents", version)
+    write_network(roster_documents_of(Tables(spark, folder)), path)
+    store.commit({"run": run, "tables": {"documents": version}, "cursors": {}})
+    return path
+
+
+def roster_documents_of(t: Tables) -> DataFrame:
+    return assemble_network(network_profiles(t))
+
+
 def build_network_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write one JSON profile document per roster under ``output`` and return its profiles.
 
@@ -51,14 +67,26 @@ def build_network_documents(spark: SparkSession, folder: str, output: str | None
     replacing the earlier one for readers (``current_documents``) without deleting
     it. The returned rows are read back from the written documents.
     """
-    store = SnapshotStore(spark, output or work_folder(spark, "network-documents-out"))
-    last = store.last_commit()
-    run = last["run"] + 1
-    version = store.new_version(run)
-    path = store.table_path("documents", version)
-    write_network(assemble_network(network_profiles(Tables(spark, folder))), path, mode="errorifexists")
-    store.commit({"run": run, "tables": {"documents": version}, "cursors": {}})
-    return read_network(spark, path)
+    return read_network(spark, _commit_documents(spark, folder, output))
+
+
+def write_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The same write as ``build_network_documents``, returning the documents as written.
+
+    Each returned row is one JSON line read back with the document schema:
+    ``graph_id`` and the ``artists`` array in index order.
+    """
+    return spark.read.schema(DOCUMENT_LINE).json(_commit_documents(spark, folder, output))
+
+
+def roster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roster entity with its weight vector, record list and release count."""
+    return network_profiles(Tables(spark, folder))
+
+
+def roster_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each roster's profiles nested in index order into one document row, before writing."""
+    return roster_documents_of(Tables(spark, folder))
 
 
 def current_documents(spark: SparkSession, output: str) -> DataFrame:

@@ -489,3 +489,23 @@ SELECT viewer_id, min(occurred_at) OVER s AS session_start, pos - min(pos) OVER
 FROM opened
 WINDOW s AS (PARTITION BY viewer_id, session_no)
 """
+
+ENRICH_PROFILES_SQL = _with(ENTITIES_CTE, CREDITS_CTE, DIRECTED_CTE, NEIGHBOURS_CTE) + """
+, vec AS (
+  SELECT e.graph_id, e.idx, list(CAST(coalesce(w.weight, 0) AS BIGINT) ORDER BY o.idx) AS colaborations
+  FROM ents e JOIN ents o ON o.graph_id = e.graph_id
+  LEFT JOIN nb w ON w.graph_id = e.graph_id AND w.id = e.id AND w.other = o.id
+  GROUP BY e.graph_id, e.idx
+),
+cur_pages AS (
+  SELECT * FROM catalog_pages
+  QUALIFY row_number() OVER (PARTITION BY graph_id, owner_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+titles AS (
+  SELECT graph_id, owner_id AS id, coalesce(list_transform(releases[1:100], lambda r: r.title), []) AS record_list
+  FROM cur_pages
+)
+SELECT e.graph_id, e.idx, e.id, e.name, e.country, e.gender, e.type, e.city, v.colaborations,
+       coalesce(t.record_list, []) AS record_list, CAST(len(coalesce(t.record_list, [])) AS BIGINT) AS number_releases
+FROM ents e JOIN vec v USING (graph_id, idx) LEFT JOIN titles t USING (graph_id, id)
+"""

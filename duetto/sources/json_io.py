@@ -33,8 +33,12 @@ def assemble_network(profiles: DataFrame) -> DataFrame:
     return nested.select("graph_id", F.transform("items", lambda x: x["profile"]).alias("artists"))
 
 
-def write_network(documents: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write documents as JSON lines, replacing earlier output by default."""
+def write_network(documents: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write documents as JSON lines into a new folder.
+
+    Readers see a replaced output through the snapshot store's commit, so the
+    default refuses to write over an existing folder rather than deleting it.
+    """
     documents.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 

@@ -78,3 +78,18 @@ def test_document_weights_are_symmetric(spark, sf0001):
         for i, row in m.items():
             assert row[i] == 0
             assert all(row[j] == m[j][i] for j in range(len(row)))
+
+
+def test_written_documents_equal_assembled_ones(spark, sf001, tmp_path):
+    assembled = network.roster_documents(spark, sf001)
+    written = network.write_documents(spark, sf001, str(tmp_path / "docs"))
+    assert spark_rows(written) == spark_rows(assembled)
+    profiles = {(r.graph_id, r.idx): r for r in network.roster_profiles(spark, sf001).collect()}
+    nested = {}
+    for doc in assembled.collect():
+        for idx, p in enumerate(doc.artists):
+            nested[(doc.graph_id, idx)] = p
+    assert nested.keys() == profiles.keys()
+    for key, p in nested.items():
+        flat = profiles[key].asDict()
+        assert all(p[f] == flat[f] for f in schemas.PROFILE.fieldNames())

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from duetto.plans import catalog, entities, graph, layout, sketches
+from duetto.plans import catalog, entities, graph, layout, network, sketches
 from duetto.plans import reference_sql as sql
 
 CASES = {
@@ -39,6 +39,7 @@ CASES = {
     "pair_reciprocals": (layout.pair_reciprocals, sql.PAIR_RECIPROCALS_SQL),
     "hover_popularity": (layout.hover_popularity, sql.HOVER_POPULARITY_SQL),
     "viewer_paths": (layout.viewer_paths, sql.VIEWER_PATHS_SQL),
+    "enrich_profiles": (network.roster_profiles, sql.ENRICH_PROFILES_SQL),
     "read_search_results": (entities.read_search_results, sql.READ_SEARCH_RESULTS_SQL),
     "project_entity": (entities.project_entity, sql.PROJECT_ENTITY_SQL),
     "normalize_kind": (entities.normalize_kind, sql.NORMALIZE_KIND_SQL),
