@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duetto.operators.catalog import (
+    PAGE_SIZE,
     cap_page,
     drop_self_pairs,
     explode_releases,
@@ -43,15 +44,64 @@ def qualifying_credits(catalogs: DataFrame, keys: Sequence[str] = ("graph_id", "
     return drop_self_pairs(require_recording(flatten_credits(releases, keys)))
 
 
+PAIR = "struct<credited_id:string,title:string>"
+
+
+def _or_empty(items: Column) -> Column:
+    return F.coalesce(items, F.array().cast(f"array<{PAIR}>"))
+
+
+def page_pairs(limit: int = PAGE_SIZE) -> Column:
+    """The distinct (credited_id, title) pairs of one page that can form a link.
+
+    Computed inside the page row: releases of the first page only, tracks with a
+    recording, credits of another artist's id. Null or empty arrays give no pairs.
+    Because it needs no explode, it runs before the current-fetch shuffle, which
+    then moves this short array instead of the nested releases.
+    """
+    owner = F.col("owner_id")
+
+    def track_pairs(release: Column, track: Column) -> Column:
+        credited = F.filter(
+            track["artist-credit"], lambda c: c["artist"]["id"].isNotNull() & (c["artist"]["id"] != owner)
+        )
+        return F.transform(
+            credited, lambda c: F.struct(c["artist"]["id"].alias("credited_id"), release["title"].alias("title"))
+        )
+
+    def medium_pairs(release: Column, medium: Column) -> Column:
+        recorded = F.filter(medium["tracks"], lambda t: F.coalesce(F.size(t["recording"]) > 0, F.lit(False)))
+        return _or_empty(F.flatten(F.transform(recorded, lambda t: _or_empty(track_pairs(release, t)))))
+
+    def release_pairs(release: Column) -> Column:
+        return _or_empty(F.flatten(F.transform(release["media"], lambda m: medium_pairs(release, m))))
+
+    releases = F.slice("releases", 1, limit)
+    return F.array_distinct(_or_empty(F.flatten(F.transform(releases, release_pairs))))
+
+
+def paired_pages(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Page header columns with the page's linkable pairs in place of its releases."""
+    return pages.select(*keys, "fetched_at", "fetch_id", page_pairs().alias("pairs"))
+
+
+def explode_pairs(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per (owner, credited artist, title) pair of each page."""
+    return paired.select(*keys, F.explode("pairs").alias("p")).select(*keys, "p.credited_id", "p.title")
+
+
 def roster_directed(pages: DataFrame, entities: DataFrame) -> DataFrame:
     """Directed counts between entities of each roster, from current catalogues.
 
-    Catalogues of non-entities are dropped before flattening; the owner filter
+    Catalogues of non-entities are dropped before exploding; the owner filter
     shares the (graph_id, owner_id) partitioning of the current-fetch window.
     """
+    keys = ["graph_id", "owner_id"]
     ids = entities.select("graph_id", "id")
-    owned = current_catalogs(pages).join(ids.withColumnRenamed("id", "owner_id"), ["graph_id", "owner_id"], "left_semi")
-    credits = qualifying_credits(owned).join(
+    owned = current_catalogs(paired_pages(pages, keys)).join(
+        ids.withColumnRenamed("id", "owner_id"), keys, "left_semi"
+    )
+    credits = explode_pairs(owned, keys).join(
         ids.withColumnRenamed("id", "credited_id"), ["graph_id", "credited_id"], "left_semi"
     )
     return count_collaborations(credits)
@@ -90,9 +140,8 @@ def roster_directed_by_year(pages: DataFrame, entities: DataFrame) -> DataFrame:
 
 def global_directed(pages: DataFrame) -> DataFrame:
     """Directed counts over the whole catalogue: each owner's current fetch, any credit."""
-    catalogs = current_catalogs_by_owner(pages)
-    credits = qualifying_credits(catalogs, keys=("owner_id",))
-    return count_collaborations(credits, keys=())
+    catalogs = current_catalogs_by_owner(paired_pages(pages, ["owner_id"]))
+    return count_collaborations(explode_pairs(catalogs, ["owner_id"]), keys=())
 
 
 def symmetrize(directed: DataFrame, keys: Sequence[str] = ("graph_id",)) -> DataFrame:
