@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from duetto import schemas
 from duetto.operators import entities as ent
 from duetto.operators import graph
-from duetto.operators.catalog import cap_page
 from duetto.operators.current import latest_per_key, usable_searches
 from duetto.sources.store import SnapshotStore
 
@@ -94,9 +93,12 @@ def merge_heads(state: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Distinct countable (credited artist, title) links of each fetched page."""
-    credits = graph.qualifying_credits(cap_page(pages), keys=("graph_id", "owner_id", "fetch_id"))
-    return credits.select("graph_id", "owner_id", "fetch_id", "credited_id", "title").distinct()
+    """Distinct countable (credited artist, title) links of each fetched page.
+
+    The pairs are built inside each page row; ``distinct`` removes those of copied pages.
+    """
+    keys = ["graph_id", "owner_id", "fetch_id"]
+    return graph.explode_pairs(pages.select(*keys, graph.page_pairs().alias("pairs")), keys).distinct()
 
 
 def hits_from_searches(searches: DataFrame) -> DataFrame:
