@@ -1,0 +1,18 @@
+"""Intermediate tables of a job, written to the shared folder so that lost executors cost nothing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from duetto.session import work_folder
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write df as Parquet under the session's shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, but keeps the columns compressed and readable
+    one by one. The folder is new for every call.
+    """
+    path = f"{work_folder(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
