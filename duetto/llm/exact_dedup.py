@@ -94,3 +94,13 @@ def _choose(rows: DataFrame) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy of its text that stays: (doc_id, keep_id, group_size, kept, text_sha256)."""
     return exact_groups(spark.read.parquet(f"{folder}/documents.parquet")).drop("row_key")
+
+
+def keep_one_copy(docs: DataFrame) -> DataFrame:
+    """The rows of docs (doc_id, text and any other columns) without further copies of a text."""
+    squeezed = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), WHITE_SPACE, "")
+    kept = exact_groups(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
+    named = docs.select(F.struct(*docs.columns).alias("doc"), F.sha2(squeezed.cast("binary"), 256).alias("name"))
+    once = named.join(kept, (F.col("name") == F.col("kept_text")) & F.col("doc.doc_id").eqNullSafe(F.col("kept_id")))
+    longest = F.max_by("doc", F.length(F.coalesce("doc.text", F.lit(""))))
+    return once.groupBy("name", "kept_id").agg(longest.alias("doc")).select("doc.*")

@@ -71,6 +71,7 @@ def mix_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
     text_column: str = "text",
+    keep_rows: bool = False,
 ) -> DataFrame:
     """How many words the mix takes of every row of docs.
 
@@ -78,7 +79,8 @@ def mix_sources(
     in key order, whole passes first; the last pass ends inside the document where the
     budget ends, so a source's taken words equal its target rounded down. Null is a source
     of its own; texts that are null or have no word take nothing; rows with one id follow
-    each other; an empty table gives an empty result. Reruns take the same words.
+    each other; an empty table gives an empty result. Reruns take the same words. With
+    keep_rows, the column doc holds the whole row of docs.
     """
     key = F.shiftrightunsigned(F.xxhash64(F.col(id_column)), 64 - KEY_BITS)
     rows = docs.select(
@@ -86,6 +88,7 @@ def mix_sources(
         F.col(source_column).cast("string").alias("source"),
         word_count(text_column).alias("size"),
         key.alias("key"),
+        *([F.struct(*docs.columns).alias("doc")] if keep_rows else []),
     ).withColumn("bucket", F.shiftright("key", KEY_BITS - BUCKET_BITS))
 
     buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
@@ -105,10 +108,22 @@ def mix_sources(
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0))
     rest = budget - passes * F.col("source_size") - F.col("start") - F.col("ahead")
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    columns = ["doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")]
+    return placed.select(*columns, *(["doc"] if keep_rows else []))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The words the default mix takes of every document: (doc_id, size, source_size, target, taken, source)."""
     mix = mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def repeat_to_budget(docs: DataFrame) -> DataFrame:
+    """The rows of docs as often as the default mix takes them, with the columns of docs.
+
+    The document in which a source's budget ends is taken whole or not at all, whichever is
+    nearer. Documents without words weigh nothing and stay once.
+    """
+    mix = mix_sources(docs, keep_rows=True)
+    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
+    return mix.select("doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*")
