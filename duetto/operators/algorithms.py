@@ -32,31 +32,37 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(artist_id, component, size): component = the smallest id connected to the artist.
+def link_components(links: DataFrame) -> DataFrame:
+    """(node, component) of an undirected link table (a, b); component = the smallest connected node.
 
-    Min-label propagation: every artist starts with its own id and repeatedly takes
-    the smallest label among itself and its neighbours; the number of rounds is the
-    largest distance from an artist to its component's smallest id.
+    Large-star and small-star rounds: each node hands its larger neighbours, then its
+    smaller ones, to the smallest node it knows, until every link points from a node to
+    its component's smallest node. The number of rounds grows with the logarithm of the
+    graph, not with its diameter, and the loop ends only when nothing is left to move.
     """
-    adj = _cut(both_directions(edges, keys=()).select("id", "other"))
-    labels = _cut(adj.groupBy("id").agg(F.least(F.col("id"), F.min("other")).alias("label")))
-    for _ in range(max_rounds):
-        offers = adj.join(labels.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("label").alias("offer"))
-        updated = labels.join(offers, "id", "left").select(
-            "id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
-        )
-        updated = _cut(updated)
-        if updated.filter("changed").limit(1).count() == 0:
-            labels = updated.select("id", "label")
+    nodes = links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node"))).distinct()
+    up = _cut(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while True:
+        both = up.union(up.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        moved = large.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
+        up = _cut(moved.distinct())
+        several = up.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("a")
+        chained = up.select("a").join(up.select(F.col("b").alias("a")), "a", "left_semi")
+        if several.union(chained).isEmpty():
             break
-        labels = updated.select("id", "label")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("artist_id"), F.col("label").alias("component"), F.col("size").cast("long")
-    )
+    found = up.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(artist_id, component, size): component = the smallest id connected to the artist."""
+    links = both_directions(edges, keys=()).select(F.col("id").alias("a"), F.col("other").alias("b"))
+    labels = link_components(links)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("artist_id"), "component", "size")
 
 
 def hop_distances(edges: DataFrame, source: str, max_rounds: int = 100000) -> DataFrame:
