@@ -1,6 +1,6 @@
 """Vectorised access to the texts of an Arrow batch: bytes, words, hashes of word runs.
 
-Texts are handled as the UTF-8 bytes Arrow already holds, a few megabytes at a time,
+Texts are handled as the UTF-8 bytes Arrow already holds, a fraction of a megabyte at a time,
 so no Python string is made per document and memory does not depend on the batch.
 """
 
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: True for the bytes that end a word: space and the controls from tab to carriage return.
 IS_SPACE = np.zeros(256, dtype=bool)
@@ -54,6 +54,13 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 1
         at = to
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most so many, to bound what a task holds at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each text's first word (one more at the end)."""
     space = IS_SPACE[data]

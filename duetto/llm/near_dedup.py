@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BinaryType, BooleanType, LongType
+from pyspark.sql.types import BooleanType
 
-from duetto.llm.arrays import mix, run_hashes, text_slices, word_bounds, word_hashes
+from duetto.llm.arrays import mix, run_hashes, small_batches, text_slices, word_bounds, word_hashes
 from duetto.llm.store import saved
 from duetto.operators.algorithms import link_components
 
@@ -116,7 +116,7 @@ def _sketch(shingles: np.ndarray) -> bytes:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = [(len(s), class_of(s), _sketch(s)) for s in shingle_sets(batch.column(1))]
         sizes, classes, sketches = zip(*rows) if rows else ((), (), ())
         arrays = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(sketches, pa.binary())]
@@ -126,7 +126,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, cls) of every text; a class is written once per task."""
     seen: set[int] = set()
-    for batch in batches:
+    for batch in small_batches(batches):
         keys, classes, counts = [np.zeros(0, np.uint64)], [], []
         for shingles in shingle_sets(batch.column(0)):
             if len(shingles) >= 4 and (cls := class_of(shingles)) not in seen:
@@ -138,14 +138,11 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owners)], ["key", "cls"])
 
 
-@arrow_udf(BinaryType())
-def _set_bytes(texts: pa.Array) -> pa.Array:
-    return pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
-
-
-@arrow_udf(LongType())
-def _set_class(sets: pa.Array) -> pa.Array:
-    return pa.array([class_of(np.frombuffer(s.as_buffer(), np.uint64)) for s in sets], pa.int64())
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        sets = list(shingle_sets(batch.column(0)))
+        arrays = [pa.array([class_of(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())]
+        yield pa.RecordBatch.from_arrays(arrays, ["cls", "shingles"])
 
 
 @arrow_udf(BooleanType())
@@ -200,8 +197,8 @@ def _class_components(given: DataFrame, described: DataFrame) -> DataFrame:
     classes = chosen.groupBy("cls").agg(F.min_by(F.struct("doc_id", "n_shingles", "sketch"), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("one"))
     classes = saved(classes.select("cls", "one.*"), "near-classes")
     texts = given.alias("g").join(classes.select("doc_id").distinct().alias("c"), F.expr("g.doc_id <=> c.doc_id"), "left_semi")
-    sets = texts.select("doc_id", _set_bytes("text").alias("shingles")).select("doc_id", "shingles", _set_class("shingles").alias("cls"))
-    sets = saved(sets.join(classes.select("cls"), "cls", "left_semi").dropDuplicates(["cls"]).select("cls", "shingles"), "near-sets")
+    sets = texts.select("text").mapInArrow(_sets, "cls bigint, shingles binary")
+    sets = saved(sets.join(classes.select("cls"), "cls", "left_semi").dropDuplicates(["cls"]), "near-sets")
 
     links, done, pivots = None, 0, FIRST_PIVOTS
     while True:
