@@ -5,10 +5,11 @@ of a block of the hash range gives that block's parity: equal blocks have equal
 every shingle that only one of two documents has changes one block at most. Two documents
 whose sizes allow at most k such shingles are therefore compared through k + 1 blocks or more
 (the pigeonhole): at least one is equal in both. k depends on the size, so documents meet only
-within a band of sizes, or within the narrow range around the border of two bands.
+within a band of sizes.
 
-Candidates then pass three tests of growing cost: sizes, the Hamming distance of 512-bit parity
-sketches (never more than the number of shingles only one document has), and the sets.
+Candidates then pass three tests of growing cost: sizes, the Hamming distance of parity sketches
+(never more than the number of shingles only one document has), and the sets. Sets are made only
+for documents that passed the first two.
 
 Scale: documents with equal sets are one class, which takes part once. In a group of classes
 that share a block, a few members are compared with all others first; whoever ends up in one
@@ -34,7 +35,6 @@ from duetto.operators.algorithms import link_components
 SHINGLE_WORDS = 5
 #: Two documents are linked if 100 * common shingles >= SIMILARITY * all their shingles.
 SIMILARITY = 80
-SKETCH_BITS = 512
 #: Other block divisions tried for a document with so many empty blocks that one could be missed.
 RETRIES = 3
 #: In a shared block, this many members are compared with all others in the first round.
@@ -63,20 +63,28 @@ def class_of(shingles: np.ndarray) -> int:
     return int((mix(both)[:1] + both[1:]).view(np.int64)[0])
 
 
+def _bands(largest: int) -> np.ndarray:
+    """The first size of each band, a quarter apart, up to beyond the largest size."""
+    edges = [4]
+    while edges[-1] <= largest:
+        edges.append(max(edges[-1] + 1, edges[-1] * 5 // 4))
+    return np.array(edges)
+
+
+BANDS = _bands(1 << 40)
+
+
 def _spaces(n: int) -> Iterator[tuple[int, int, int]]:
-    """The block divisions of a set of n shingles: (name, most differences there, most for this set).
+    """The block divisions of a set of n shingles: (band, most differences there, most for this set).
 
-    Sets in the sizes L to 2L - 1 meet in one division, sets on both sides of a border H
-    in another. Linked sets of a and b shingles differ in (a + b) / 9 at most.
+    Two linked sets meet in the band of the smaller one, so a set takes part in its own band
+    and in those of its smaller partners. Linked sets of a and b shingles differ in (a + b) / 9
+    at most, and b is 5 / 4 a at most.
     """
-    band = n.bit_length() - 1
-    low, high = 1 << band, (2 << band) - 1
-    yield 2 * band, 2 * high // 9, (n + min(5 * n // 4, high)) // 9
-    for border in (low, high + 1):
-        smallest, largest = -(-4 * border // 5), 5 * (border - 1) // 4
-        if smallest <= n <= largest:
-            most = (border - 1 + largest) // 9
-            yield 2 * border.bit_length() + 1, most, min(most, (n + 5 * n // 4) // 9)
+    smallest, own = np.searchsorted(BANDS, [max(-(-4 * n // 5), 4), n], side="right") - 1
+    for band in range(smallest, own + 1):
+        top = int(BANDS[band + 1]) - 1
+        yield band, top // 4, n // 4 if band == own else min(top // 4, (n + top) // 9)
 
 
 def block_keys(shingles: np.ndarray) -> np.ndarray:
@@ -110,14 +118,16 @@ def block_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _sketch(shingles: np.ndarray) -> bytes:
-    ones = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit per hash value modulo a power of two above twice the size: the parity of its shingles."""
+    bits = max(64, 2 << len(shingles).bit_length())
+    ones = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(ones.astype(bool)).tobytes()
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        rows = [(len(s), class_of(s), _sketch(s)) for s in shingle_sets(batch.column(1))]
+        rows = [(len(s), class_of(s), parity_sketch(s)) for s in shingle_sets(batch.column(1))]
         sizes, classes, sketches = zip(*rows) if rows else ((), (), ())
         arrays = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(sketches, pa.binary())]
         yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "cls", "sketch"])
@@ -158,10 +168,14 @@ def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
 
 @arrow_udf(BooleanType())
 def _may_link(left: pa.Array, right: pa.Array, left_size: pa.Array, right_size: pa.Array) -> pa.Array:
-    """False where the Hamming distance of the sketches rules a link out."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (left, right))
-    apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-    return pa.array(9 * apart <= np.asarray(left_size) + np.asarray(right_size))
+    """False where the Hamming distance of the sketches rules a link out; the longer one is folded."""
+    out = []
+    for a, b, most in zip(left, right, (np.asarray(left_size) + np.asarray(right_size)) // 9):
+        a, b = sorted((np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)), key=len)
+        if len(b) > len(a):
+            b = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)
+        out.append(int(np.bitwise_count(a ^ b).sum()) <= most)
+    return pa.array(out, pa.bool_())
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -194,15 +208,13 @@ def _class_components(given: DataFrame, described: DataFrame) -> DataFrame:
     members = saved(shared.withColumn("place", place), "near-members").withColumn("label", F.col("cls"))
 
     chosen = described.join(members.select("cls").distinct(), "cls", "left_semi")
-    classes = chosen.groupBy("cls").agg(F.min_by(F.struct("doc_id", "n_shingles", "sketch"), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("one"))
-    classes = saved(classes.select("cls", "one.*"), "near-classes")
-    texts = given.alias("g").join(classes.select("doc_id").distinct().alias("c"), F.expr("g.doc_id <=> c.doc_id"), "left_semi")
-    sets = texts.select("text").mapInArrow(_sets, "cls bigint, shingles binary")
-    sets = saved(sets.join(classes.select("cls"), "cls", "left_semi").dropDuplicates(["cls"]), "near-sets")
+    first = F.min_by(F.struct("doc_id", "n_shingles", "sketch"), F.struct(F.col("doc_id").isNull(), "doc_id"))
+    classes = saved(chosen.groupBy("cls").agg(first.alias("one")).select("cls", "one.*"), "near-classes")
+    members = members.join(classes.select("cls", "n_shingles"), "cls")
 
     links, done, pivots = None, 0, FIRST_PIVOTS
     while True:
-        found = saved(_compare(members, done, pivots, classes.drop("doc_id"), sets), "near-links")
+        found = saved(_compare(members, done, pivots, classes, given), "near-links")
         links = found if links is None else links.unionByName(found)
         labels = saved(link_components(links).select(F.col("node").alias("cls"), "component"), "near-labels")
         members = members.drop("label").join(labels, "cls", "left").withColumn("label", F.coalesce("component", "cls")).drop("component")
@@ -214,15 +226,22 @@ def _class_components(given: DataFrame, described: DataFrame) -> DataFrame:
         done, pivots = pivots, pivots * PIVOT_GROWTH
 
 
-def _compare(members: DataFrame, done: int, pivots: int, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare(members: DataFrame, done: int, pivots: int, classes: DataFrame, given: DataFrame) -> DataFrame:
     """Links (a, b) between the members in places done + 1 to pivots and all later ones of other components."""
     one = members.filter((F.col("place") > done) & (F.col("place") <= pivots)).alias("x")
-    pairs = one.join(members.alias("y"), F.expr("x.key = y.key and x.place < y.place and x.label <> y.label"))
+    near = "5 * least(x.n_shingles, y.n_shingles) >= 4 * greatest(x.n_shingles, y.n_shingles)"
+    pairs = one.join(members.alias("y"), F.expr(f"x.key = y.key and x.place < y.place and x.label <> y.label and {near}"))
     pairs = pairs.select(F.col("x.cls").alias("a"), F.col("y.cls").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("cls").alias(side), F.struct("n_shingles", "sketch").alias(f"{side}_is")), side)
-    pairs = pairs.filter("5 * least(a_is.n_shingles, b_is.n_shingles) >= 4 * greatest(a_is.n_shingles, b_is.n_shingles)")
-    pairs = pairs.filter(_may_link("a_is.sketch", "b_is.sketch", "a_is.n_shingles", "b_is.n_shingles")).select("a", "b")
+    may = _may_link("a_is.sketch", "b_is.sketch", "a_is.n_shingles", "b_is.n_shingles")
+    pairs = saved(pairs.filter(may).select("a", "b"), "near-pairs")
+
+    wanted = pairs.select(F.col("a").alias("cls")).union(pairs.select("b")).distinct()
+    wanted = saved(classes.join(wanted, "cls", "left_semi").select("cls", F.col("doc_id").alias("wanted_id")), "near-wanted")
+    texts = given.join(wanted.select("wanted_id"), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    sets = texts.select("text").mapInArrow(_sets, "cls bigint, shingles binary")
+    sets = saved(sets.join(wanted, "cls", "left_semi").dropDuplicates(["cls"]), "near-sets")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("cls").alias(side), F.col("shingles").alias(f"{side}_set")), side)
     return pairs.filter(_linked("a_set", "b_set")).select("a", "b")
