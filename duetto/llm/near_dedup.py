@@ -38,8 +38,8 @@ SIMILARITY = 80
 #: Other block divisions tried for a document with so many empty blocks that one could be missed.
 RETRIES = 3
 #: In a shared block, this many members are compared with all others in the first round.
-FIRST_PIVOTS = 1
-PIVOT_GROWTH = 8
+FIRST_PIVOTS = 2
+PIVOT_GROWTH = 32
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
