@@ -4,8 +4,9 @@ Equal 400-byte strings have the same anchor, the 100-byte run with the smallest
 Neighbouring strings with one anchor travel together as one stretch of text. Spark samples
 splitters and deals the stretches into ranges by the leading bytes of their anchors, so equal
 strings never end up on two sides of a boundary. In its range, a task sorts the suffixes of all
-strings that could be equal, eight bytes at a time and going on only where they tie (multikey
-quicksort); strings still tied after 400 bytes are repeated.
+strings that could be equal, digit by digit and going on only where they tie (multikey quicksort);
+strings still tied after 400 bytes are repeated. A digit is the hash of its bytes, so its width can
+grow from 8 bytes, which part most strings, to 144.
 
 Scale: a count-min prefilter (repeat_sketch) keeps back all stretches whose anchor is unique. In
 a range, equal stretches are held once, so thousands of copies of a passage take the space of one.
@@ -30,6 +31,8 @@ LENGTH = 400
 RUN_BYTES = 100
 SPAN = LENGTH - RUN_BYTES + 1
 LEAD_BYTES = 32
+#: Widths of the digits that suffixes are sorted by; together, one string.
+DIGITS = (8, 8, 16, 32, 64, 128, 144)
 #: Most strings in a stretch, and bytes of stretches that a task gathers before it sorts.
 STRETCH = 1024
 GATHER_BYTES = 4 << 20
@@ -79,18 +82,19 @@ def _stretches(bitmap) -> callable:
     return cut
 
 
-def tied_strings(data: np.ndarray, at: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """Indexes into at of the strings data[at:at + length] that equal another one."""
-    digits = np.ndarray((len(data) - 7,), dtype=">u8", buffer=data, strides=(1,))
-    tied, group = np.arange(len(at)), np.zeros(len(at), dtype=np.int64)
-    for depth in range(0, length, 8):
-        digit = digits[at[tied] + min(depth, length - 8)].astype(np.uint64)
-        order = np.lexsort((digit, group))
+def tied_strings(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Indexes into at of the 400-byte strings data[at:at + 400] that equal another one."""
+    codes = _CODES[data]
+    tied, group, depth = np.arange(len(at)), np.zeros(len(at), dtype=np.int64), 0
+    for width in DIGITS:
+        begin = at[tied] + depth
+        digit = run_hashes(codes, begin, begin + width)
+        order = np.lexsort((digit, group)) if depth else np.argsort(digit)
         tied, group, digit = tied[order], group[order], digit[order]
-        new = np.concatenate([[True], (group[1:] != group[:-1]) | (digit[1:] != digit[:-1]), [True]])[: len(tied) + 1]
-        alone = new[:-1] & new[1:]
-        group = np.cumsum(new[:-1])[~alone]
-        tied = tied[~alone]
+        new = np.ones(len(tied) + 1, dtype=bool)
+        new[1:-1] = (group[1:] != group[:-1]) | (digit[1:] != digit[:-1])
+        shared = ~(new[:-1] & new[1:])
+        tied, group, depth = tied[shared], np.cumsum(new[:-1])[shared], depth + width
         if not len(tied):
             break
     return tied
