@@ -40,8 +40,10 @@ def gram_rows(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def weigh(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """TF-IDF rows of unit length; term frequencies count by their logarithm."""
-    x = np.log1p(counts) * idf
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+    x = np.log1p(counts)
+    x *= idf
+    x /= np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-9)[:, None]
+    return x
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -50,17 +52,17 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit_ftrl(
-    x: np.ndarray, y: np.ndarray, n_classes: int, l1: float = 0.02, l2: float = 0.1, rate: float = 1.0, passes: int = 6
+    x: np.ndarray, y: np.ndarray, taught: np.ndarray, n_classes: int, l1: float = 0.02, l2: float = 0.1, rate: float = 1.0, passes: int = 6
 ) -> np.ndarray:
-    """Weights (features, classes) after passes over the rows in batches of 32."""
+    """Weights (features, classes) after passes over the taught rows in batches of 32."""
     z = np.zeros((x.shape[1], n_classes), dtype=np.float64)
     squares = np.zeros_like(z)
     w = np.zeros_like(z)
     wanted = np.eye(n_classes)[y]
     order = np.random.default_rng(7)
     for _ in range(passes):
-        mixed = order.permutation(len(x))
-        for at in range(0, len(x), 32):
+        mixed = order.permutation(taught)
+        for at in range(0, len(mixed), 32):
             rows = mixed[at : at + 32]
             slope = x[rows].T @ (softmax(x[rows] @ w) - wanted[rows])
             grown = squares + slope**2
@@ -88,9 +90,9 @@ def fit_languages(counts: np.ndarray, languages: list[str], idf: np.ndarray) ->
     """Fit on count rows and their languages; every fifth row only sets the temperature."""
     known = sorted(set(languages))
     y = np.searchsorted(np.array(known, dtype=object), np.array(languages, dtype=object)).astype(np.int64)
-    x = weigh(counts, idf).astype(np.float32)
+    x = weigh(counts, idf)
     held = np.arange(len(x)) % 5 == 4
-    weights = fit_ftrl(x[~held], y[~held], len(known))
+    weights = fit_ftrl(x, y, np.flatnonzero(~held), len(known))
     odds, right = x[held] @ weights, y[held]
     tried = np.geomspace(0.02, 20, 61)
     losses = [-np.log(softmax(odds / t)[np.arange(len(right)), right] + 1e-12).sum() for t in tried]
@@ -129,7 +131,9 @@ def train_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Language
     picked = lessons.select(key.alias("key")).orderBy("key").limit(sample_rows).agg(F.max("key")).first()[0]
     sample = lessons.filter(key <= picked).select(key.alias("key"), "lang", _count_row("text").alias("counts"))
     rows = sample.orderBy("key", "lang", "counts").limit(sample_rows).toPandas()
-    counts = np.frombuffer(b"".join(rows["counts"]), np.uint32).reshape(len(rows), -1).astype(np.float32)
+    counts = np.zeros((len(rows), 1 << BITS), dtype=np.float32)
+    for i, row in enumerate(rows.pop("counts")):
+        counts[i] = np.frombuffer(row, np.uint32)
     return fit_languages(counts, rows["lang"].tolist(), idf)
 
 
