@@ -15,6 +15,8 @@ groups: a roster holds at most a few dozen entities.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -65,13 +67,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(F.col("node").alias("artist_id"), "component", "size")
 
 
-def hop_distances(edges: DataFrame, source: str, max_rounds: int = 100000) -> DataFrame:
+def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     """(artist_id, hops): breadth-first distances from ``source`` over undirected edges."""
     spark = edges.sparkSession
     adj = _cut(both_directions(edges, keys=()).select("id", "other"))
     visited = _cut(spark.createDataFrame([(source, 0)], "artist_id string, hops int"))
     frontier = visited
-    for level in range(1, max_rounds + 1):
+    for level in count(1):
         reached = (
             frontier.join(adj, frontier["artist_id"] == adj["id"])
             .select(F.col("other").alias("artist_id"))
@@ -94,7 +96,7 @@ def most_fetched_owner(pages: DataFrame) -> str | None:
     return None if row is None else row["owner_id"]
 
 
-def core_numbers(entities: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def core_numbers(entities: DataFrame, edges: DataFrame) -> DataFrame:
     """(graph_id, idx, core) by iterating the neighbour h-index from the degree.
 
     The h-index of a node's neighbour values is the largest h such that h of them
@@ -108,7 +110,7 @@ def core_numbers(entities: DataFrame, edges: DataFrame, max_rounds: int = 1000)
         .join(adj.groupBy("graph_id", "id").agg(F.count(F.lit(1)).alias("core")), ["graph_id", "id"], "left")
         .select("graph_id", "id", "idx", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
     )
-    for _ in range(max_rounds):
+    while True:
         seen = adj.join(
             values.select("graph_id", F.col("id").alias("other"), F.col("core").alias("nbr")), ["graph_id", "other"]
         )

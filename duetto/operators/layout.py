@@ -31,10 +31,14 @@ TAU = 2 * math.pi
 
 
 def padding_column(n: Column, padding: float | Column | None = None) -> Column:
-    """Gap after each node: ``min(0.15, pi/n)`` by default, else the given value."""
+    """Gap after each node: ``min(0.15, pi/n)`` by default, else the given value.
+
+    A given padding that leaves no room for the arcs (``padding * n >= 2 pi``) is an error.
+    """
     if padding is None:
         return F.least(F.lit(DEFAULT_PADDING), F.pi() / n)
-    return padding if isinstance(padding, Column) else F.lit(float(padding))
+    given = padding if isinstance(padding, Column) else F.lit(float(padding))
+    return F.when(given * n >= TAU, F.raise_error(F.lit("padding * n must be below 2 pi"))).otherwise(given)
 
 
 def validate_rows(rows: DataFrame, key: str = "matrix_id") -> tuple[DataFrame, DataFrame]:
@@ -211,22 +215,28 @@ def orient_pairs(pairs: DataFrame, key: str = "matrix_id") -> DataFrame:
     )
 
 
-def chord_rank_column(key: str, order: str | None = "desc") -> Column:
-    """Rank of a chord in its matrix by mean value (``desc`` or ``asc``), ties by (lo, hi)."""
-    mean = F.col("mean_value")
-    first = mean.desc() if order == "desc" else mean.asc() if order == "asc" else None
-    keys = ([first] if first is not None else []) + [F.col("lo"), F.col("hi")]
+def chord_rank_column(key: str, order: str | Column | None = "desc") -> Column:
+    """Rank of a chord in its matrix, ties by (lo, hi).
+
+    ``desc`` and ``asc`` order by the mean value, a column orders by itself (as in
+    ``F.col("source_value").desc()``), and None keeps index order.
+    """
+    named = {"desc": F.col("mean_value").desc(), "asc": F.col("mean_value").asc()}
+    if isinstance(order, str) and order not in named:
+        raise ValueError(f"unknown chord order {order!r}: give 'desc', 'asc', a column or None")
+    first = [] if order is None else [named[order] if isinstance(order, str) else order]
+    keys = [*first, F.col("lo"), F.col("hi")]
     return F.row_number().over(Window.partitionBy(key).orderBy(*keys)).cast("int")
 
 
-def rank_chords(oriented: DataFrame, key: str = "matrix_id", order: str | None = "desc") -> DataFrame:
+def rank_chords(oriented: DataFrame, key: str = "matrix_id", order: str | Column | None = "desc") -> DataFrame:
     ranked = oriented.withColumn(
         "mean_value", ((F.col("source_value") + F.col("target_value")) / 2).cast("double")
     )
     return ranked.select(key, "lo", "hi", "mean_value", chord_rank_column(key, order).alias("chord_rank"))
 
 
-def chords(valid: DataFrame, key: str = "matrix_id", padding: float | Column | None = None, order: str | None = "desc") -> DataFrame:
+def chords(valid: DataFrame, key: str = "matrix_id", padding: float | Column | None = None, order: str | Column | None = "desc") -> DataFrame:
     """The ranked chords of every matrix with both segment intervals."""
     cells = layout_cells(valid, key, padding)
     heads = cells.filter(

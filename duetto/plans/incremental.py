@@ -69,7 +69,6 @@ EDGE_STATE = T.StructType(
     ]
 )
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def search_summary(responses: DataFrame) -> DataFrame:
@@ -166,15 +165,3 @@ class EdgeRefresher:
         record = {"run": run, "tables": tables, "cursors": {**last.get("cursors", {}), **cursors}, **(extra or {})}
         self.store.commit(record)
         return record
-
-
-def max_time(df: DataFrame, column: str = "ingested_at") -> str | None:
-    """The greatest value of a timestamp column as text in the session time zone."""
-    return df.agg(F.date_format(F.max(column), TIME_FORMAT).alias("t")).first()["t"]
-
-
-def landed_since(df: DataFrame, cursor: str | None, column: str = "ingested_at") -> DataFrame:
-    """Rows that landed at or after the cursor (inclusive: replays are harmless)."""
-    if cursor is None:
-        return df
-    return df.filter(F.col(column) >= F.to_timestamp(F.lit(cursor), TIME_FORMAT))

@@ -1,8 +1,8 @@
 """Resumable ingestion: upsert the current search per seed and fetch per roster and owner.
 
-Each run reads the rows that landed since the last committed run (by
-``ingested_at``), quarantines unusable rows, merges the rest into the stored
-current table by (time, id), and commits new snapshots together with the cursor.
+Each run takes all rows it is given, quarantines unusable ones, merges the rest into
+the stored current table by (time, id), and commits new snapshots. The result does not
+depend on the order in which rows landed or on how they were split between runs.
 Re-running on the same input changes nothing, and a stopped run is redone from
 the last commit without losing or duplicating rows.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duetto.operators.current import latest_per_key
-from duetto.plans.incremental import EDGE_STATE, EdgeRefresher, landed_since, max_time
+from duetto.plans.incremental import EDGE_STATE, EdgeRefresher
 from duetto.session import work_folder
 from duetto.sources.store import SnapshotStore
 from duetto.sources.tables import Tables
@@ -63,11 +63,6 @@ CATALOG_QUARANTINE = T.StructType(
 )
 
 
-def _later(a: str | None, b: str | None) -> str | None:
-    """The later of two cursors (fixed-width time text compares in time order)."""
-    return max((c for c in (a, b) if c), default=None)
-
-
 def _upsert(
     spark: SparkSession,
     root: str,
@@ -81,17 +76,12 @@ def _upsert(
 ) -> DataFrame:
     store = SnapshotStore(spark, root)
     last = store.last_commit()
-    cursor = last.get("cursors", {}).get("ingested_at")
-    new = landed_since(rows, cursor)
-    upper = max_time(new)
-    if upper is None:
-        return store.read("current", current_schema, last)
-    usable, rejected = split(new)
+    usable, rejected = split(rows)
     run = last["run"] + 1
     current = latest_per_key(store.read("current", current_schema, last).unionByName(usable), keys, order)
     quarantine = store.read("quarantine", quarantine_schema, last).unionByName(rejected).dropDuplicates([quarantine_key])
     tables = {"current": store.write("current", current, run), "quarantine": store.write("quarantine", quarantine, run)}
-    record = {"run": run, "tables": tables, "cursors": {"ingested_at": _later(cursor, upper)}}
+    record = {"run": run, "tables": tables, "cursors": {}}
     store.commit(record)
     return store.read("current", current_schema, record)
 
@@ -192,18 +182,13 @@ def ingest_catalog_pages(spark: SparkSession, folder: str, store: str | None = N
 
 
 def refresh_edges(spark: SparkSession, searches: DataFrame, pages: DataFrame, root: str) -> DataFrame:
-    """One refresh run over the rows that landed since the last commit under ``root``."""
+    """One refresh run: merge the given rows into the tables under ``root``.
+
+    Rows may come in any order and split over runs in any way, and may come again:
+    what is current is decided by each row's own (time, id), never by when it landed.
+    """
     refresher = EdgeRefresher(spark, root)
-    last = refresher.store.last_commit()
-    cursors = last.get("cursors", {})
-    new_searches = landed_since(searches, cursors.get("searches"))
-    new_pages = landed_since(pages, cursors.get("pages"))
-    upper_s, upper_p = max_time(new_searches), max_time(new_pages)
-    if upper_s is None and upper_p is None:
-        return refresher.state("edges", last)
-    moved = {"searches": _later(cursors.get("searches"), upper_s), "pages": _later(cursors.get("pages"), upper_p)}
-    record = refresher.apply(new_searches, new_pages, {k: v for k, v in moved.items() if v})
-    return refresher.state("edges", record)
+    return refresher.state("edges", refresher.apply(searches, pages, {}))
 
 
 def refresh_collaboration_edges(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

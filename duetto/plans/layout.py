@@ -17,8 +17,11 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return valid
 
 
-def matrix_to_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return lay.nonzero_cells(_valid(spark, folder))
+def matrix_to_cells(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The nonzero cells of every valid matrix; invalid ones are written to ``quarantine`` under ``output``."""
+    valid, quarantine = lay.validate_rows(Tables(spark, folder).weight_matrices)
+    quarantine.write.parquet(f"{output or work_folder(spark, 'matrix-cells')}/quarantine")
+    return lay.nonzero_cells(valid)
 
 
 def node_strength(spark: SparkSession, folder: str) -> DataFrame:

@@ -179,3 +179,11 @@ def test_pagerank_solves_each_roster(spark, data_root):
             spread = np.array([sum(r[u] * w[u, v] / s[u] for u in range(n) if s[u] > 0) for v in range(n)])
             r = (1 - 0.85) / n + 0.85 * (spread + sum(r[u] for u in range(n) if s[u] == 0) / n)
         assert np.allclose([rank[v] for v in nodes], r, atol=1e-9)
+
+
+def test_components_of_a_long_chain(spark):
+    """Sixty nodes in a row, in shuffled order, beside a pair."""
+    order = [(i * 37) % 60 for i in range(60)]
+    links = [(order[i], order[i + 1]) for i in range(59)] + [(100, 101)]
+    found = algo.link_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == {**{i: 0 for i in range(60)}, 100: 100, 101: 100}

@@ -40,6 +40,17 @@ def test_refresh_in_runs_equals_full_recompute(spark, folder):
     assert spark_rows(again.select("graph_id", "a", "b", "weight")) == want
 
 
+def test_refresh_does_not_depend_on_how_rows_are_split(spark, folder):
+    """Each run sees only its own third of the rows, chosen by hash and not by time."""
+    t = Tables(spark, folder)
+    store = tempfile.mkdtemp(prefix="refresh-split-")
+    for part in (2, 0, 1):
+        searches = t.search_responses.filter(F.pmod(F.xxhash64("request_id"), F.lit(3)) == part)
+        pages = t.catalog_credit_path.filter(F.pmod(F.xxhash64("fetch_id"), F.lit(3)) == part)
+        got = ingest.refresh_edges(spark, searches, pages, store)
+    assert spark_rows(got.select("graph_id", "a", "b", "weight")) == spark_rows(graph.collaboration_edges(spark, folder))
+
+
 def test_ingest_is_idempotent(spark, folder):
     store = tempfile.mkdtemp(prefix="ingest-")
     first = spark_rows(ingest.ingest_search_responses(spark, folder, store))

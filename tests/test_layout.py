@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from duetto.operators import layout as lay
 
@@ -112,3 +114,19 @@ def test_segments_tile_their_group(spark):
         g = groups[key]
         assert width == pytest.approx(g.end_angle - g.start_angle)
         assert min(p.start_angle for p in parts) >= g.start_angle - 1e-12
+
+
+def test_padding_without_room_for_arcs_is_an_error(spark):
+    n = 42
+    valid, _ = lay.validate_rows(rows(spark, {1: [[int(i != j) for j in range(n)] for i in range(n)]}))
+    with pytest.raises(PySparkException, match="below 2 pi"):
+        lay.group_intervals(valid, padding=0.15).collect()
+
+
+def test_chords_follow_a_given_order(spark):
+    valid, _ = lay.validate_rows(rows(spark, {1: SIX}))
+    ranked = sorted(lay.chords(valid, order=F.col("hi").desc()).collect(), key=lambda r: r.chord_rank)
+    highest = [max(r.source_idx, r.target_idx) for r in ranked]
+    assert highest == sorted(highest, reverse=True)
+    with pytest.raises(ValueError, match="unknown chord order"):
+        lay.chords(valid, order="largest")
