@@ -14,8 +14,9 @@ idempotent, so the state never depends on how rows were batched or ordered, and
 replaying rows changes nothing. Only rosters touched by new rows are recomputed;
 the edges of every other roster are carried over unchanged, and a recomputed
 roster's pairs are updated, inserted or deleted (a pair whose weight fell to 0
-disappears). Each run writes new snapshots and commits them with its input
-cursors through :class:`~duetto.sources.store.SnapshotStore`.
+disappears). The tables are divided by a hash of the roster, and a run reads and
+rewrites only the parts its new rows fall into; it commits them together through
+:class:`~duetto.sources.store.SnapshotStore`.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from duetto import schemas
 from duetto.operators import entities as ent
 from duetto.operators import graph
 from duetto.operators.current import latest_per_key, usable_searches
-from duetto.sources.store import SnapshotStore
+from duetto.sources.store import SnapshotStore, hash_part, parts_of
 
 SEARCH_STATE = T.StructType(
     [
@@ -70,7 +71,6 @@ EDGE_STATE = T.StructType(
 )
 
 
-
 def search_summary(responses: DataFrame) -> DataFrame:
     """Usable search responses reduced to what the state keeps."""
     return usable_searches(responses).select(
@@ -134,11 +134,11 @@ class EdgeRefresher:
         self.spark = spark
         self.store = SnapshotStore(spark, root)
 
-    def state(self, name: str, record: dict | None = None) -> DataFrame:
+    def state(self, name: str, record: dict | None = None, parts: list[int] | None = None) -> DataFrame:
         schema = {"searches": SEARCH_STATE, "heads": HEAD_STATE, "credits": CREDIT_STATE, "edges": EDGE_STATE}[name]
-        return self.store.read(name, schema, record)
+        return self.store.read(name, schema, record, parts)
 
-    def apply(self, searches_new: DataFrame, pages_new: DataFrame, cursors: dict, extra: dict | None = None) -> dict:
+    def apply(self, searches_new: DataFrame, pages_new: DataFrame, extra: dict | None = None) -> dict:
         """Merge new rows, recompute touched rosters, and commit one progress record."""
         last = self.store.last_commit()
         run = last["run"] + 1
@@ -147,21 +147,24 @@ class EdgeRefresher:
         new_searches = search_summary(searches_new)
         new_heads = pages_new.select("graph_id", "owner_id", "fetch_id", "fetched_at")
         touched = new_searches.select("graph_id").unionByName(new_heads.select("graph_id")).distinct()
-
-        tables["searches"] = self.store.write("searches", merge_searches(self.state("searches", last), new_searches), run)
-        tables["heads"] = self.store.write("heads", merge_heads(self.state("heads", last), new_heads), run)
+        parts = parts_of(touched, hash_part("graph_id"))
         written = {"run": run, "tables": tables}
-        heads = self.state("heads", written)
-        links = self.state("credits", last).unionByName(page_links(pages_new)).distinct()
-        current_links = links.join(heads.select("graph_id", "owner_id", "fetch_id"), ["graph_id", "owner_id", "fetch_id"], "left_semi")
-        tables["credits"] = self.store.write("credits", current_links, run)
 
-        searches = self.state("searches", written).join(touched, "graph_id", "left_semi")
-        credits = self.state("credits", written).join(touched, "graph_id", "left_semi")
+        def replace(name: str, rows: DataFrame) -> None:
+            tables[name] = self.store.replace_parts(name, rows, hash_part("graph_id"), parts, run, last)
+
+        replace("searches", merge_searches(self.state("searches", last, parts), new_searches))
+        replace("heads", merge_heads(self.state("heads", last, parts), new_heads))
+        heads = self.state("heads", written, parts)
+        links = self.state("credits", last, parts).unionByName(page_links(pages_new)).distinct()
+        replace("credits", links.join(heads.select("graph_id", "owner_id", "fetch_id"), ["graph_id", "owner_id", "fetch_id"], "left_semi"))
+
+        searches = self.state("searches", written, parts).join(touched, "graph_id", "left_semi")
+        credits = self.state("credits", written, parts).join(touched, "graph_id", "left_semi")
         recomputed = edges_from_state(searches, heads.join(touched, "graph_id", "left_semi"), credits)
-        kept = self.state("edges", last).join(touched, "graph_id", "left_anti")
-        tables["edges"] = self.store.write("edges", kept.unionByName(recomputed), run)
+        kept = self.state("edges", last, parts).join(touched, "graph_id", "left_anti")
+        replace("edges", kept.unionByName(recomputed))
 
-        record = {"run": run, "tables": tables, "cursors": {**last.get("cursors", {}), **cursors}, **(extra or {})}
+        record = {**written, **(extra or {})}
         self.store.commit(record)
         return record

@@ -1,7 +1,7 @@
 """Resumable ingestion: upsert the current search per seed and fetch per roster and owner.
 
 Each run takes all rows it is given, quarantines unusable ones, merges the rest into
-the stored current table by (time, id), and commits new snapshots. The result does not
+the stored current table by (time, id), and commits the parts it changed. The result does not
 depend on the order in which rows landed or on how they were split between runs.
 Re-running on the same input changes nothing, and a stopped run is redone from
 the last commit without losing or duplicating rows.
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from duetto.operators.current import latest_per_key
 from duetto.plans.incremental import EDGE_STATE, EdgeRefresher
 from duetto.session import work_folder
-from duetto.sources.store import SnapshotStore
+from duetto.sources.store import SnapshotStore, hash_part, parts_of
 from duetto.sources.tables import Tables
 
 SEARCH_CURRENT = T.StructType(
@@ -78,10 +78,13 @@ def _upsert(
     last = store.last_commit()
     usable, rejected = split(rows)
     run = last["run"] + 1
-    current = latest_per_key(store.read("current", current_schema, last).unionByName(usable), keys, order)
-    quarantine = store.read("quarantine", quarantine_schema, last).unionByName(rejected).dropDuplicates([quarantine_key])
-    tables = {"current": store.write("current", current, run), "quarantine": store.write("quarantine", quarantine, run)}
-    record = {"run": run, "tables": tables, "cursors": {}}
+    part = hash_part("graph_id")
+    parts = parts_of(rows, part)
+    current = latest_per_key(store.read("current", current_schema, last, parts).unionByName(usable), keys, order)
+    quarantine = store.read("quarantine", quarantine_schema, last, parts).unionByName(rejected)
+    merged = {"current": current, "quarantine": quarantine.dropDuplicates([quarantine_key])}
+    tables = {name: store.replace_parts(name, df, part, parts, run, last) for name, df in merged.items()}
+    record = {"run": run, "tables": tables}
     store.commit(record)
     return store.read("current", current_schema, record)
 
@@ -188,7 +191,7 @@ def refresh_edges(spark: SparkSession, searches: DataFrame, pages: DataFrame, ro
     what is current is decided by each row's own (time, id), never by when it landed.
     """
     refresher = EdgeRefresher(spark, root)
-    return refresher.state("edges", refresher.apply(searches, pages, {}))
+    return refresher.state("edges", refresher.apply(searches, pages))
 
 
 def refresh_collaboration_edges(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from duetto.operators import graph
 from duetto.operators.current import current_catalogs
 from duetto.plans import base
 from duetto.session import work_folder
-from duetto.sources.json_io import DOCUMENT_LINE, assemble_network, read_network, write_network
+from duetto.sources.json_io import assemble_network, read_documents, read_network, write_network
 from duetto.sources.store import SnapshotStore
 from duetto.sources.tables import Tables
 
@@ -52,7 +52,7 @@ def _commit_documents(spark: SparkSession, folder: str, output: str | None) -> s
     version = store.new_version(run)
     path = store.table_path("documents", version)
     write_network(roster_documents_of(Tables(spark, folder)), path)
-    store.commit({"run": run, "tables": {"documents": version}, "cursors": {}})
+    store.commit({"run": run, "tables": {"documents": version}})
     return path
 
 
@@ -73,10 +73,10 @@ def build_network_documents(spark: SparkSession, folder: str, output: str | None
 def write_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The same write as ``build_network_documents``, returning the documents as written.
 
-    Each returned row is one JSON line read back with the document schema:
-    ``graph_id`` and the ``artists`` array in index order.
+    Each returned row is one file read back: its roster as ``graph_id`` and the
+    ``artists`` array in index order.
     """
-    return spark.read.schema(DOCUMENT_LINE).json(_commit_documents(spark, folder, output))
+    return read_documents(spark, _commit_documents(spark, folder, output))
 
 
 def roster_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Profile documents as JSON: one document per roster, ``{"graph_id", "artists": [...]}``.
+"""Profile documents as JSON files: one document per roster, ``{"artists": [...]}``.
 
-Spark writes JSON lines, one document per line, so a folder of documents is
-read back with the same declared schema. Null fields are written explicitly
+A written document holds nothing but its artists; its roster is named by the folder
+it is in (``graph_id=<roster>``). Null fields are written explicitly
 (``ignoreNullFields`` off) and text is written as UTF-8 without escaping, so
-documents keep nulls and non-ASCII names. A single pretty-printed document (as
-the page loads it) is read with ``multiLine``.
+documents keep nulls and non-ASCII names. A file is read as one document whatever
+its line breaks, so pretty-printed documents from elsewhere can be read as well.
 """
 
 from __future__ import annotations
@@ -34,19 +34,31 @@ def assemble_network(profiles: DataFrame) -> DataFrame:
 
 
 def write_network(documents: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write documents as JSON lines into a new folder.
+    """Write every document into a file of its own in a new folder.
 
     Readers see a replaced output through the snapshot store's commit, so the
     default refuses to write over an existing folder rather than deleting it.
     """
-    documents.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    documents.write.mode(mode).partitionBy("graph_id").option("ignoreNullFields", "false").json(path)
 
 
-def read_network(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read documents back as profile rows; array position becomes ``idx``."""
-    schema = DOCUMENT_LINE if not multi_line else schemas.NETWORK_DOCUMENT
-    docs = spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
-    if multi_line:
-        docs = docs.withColumn("graph_id", F.lit(None).cast("long"))
-    rows = docs.select("graph_id", F.posexplode("artists").alias("idx", "p"))
-    return rows.select("graph_id", F.col("idx").cast("int").alias("idx"), *[F.col(f"p.{c}").alias(c) for c in PROFILE_FIELDS])
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Written documents as rows of ``graph_id`` and ``artists``."""
+    return spark.read.schema(DOCUMENT_LINE).option("multiLine", "true").json(path).select(*DOCUMENT_LINE.fieldNames())
+
+
+def _profile_rows(documents: DataFrame, key: str) -> DataFrame:
+    """One row per profile; its position in the document becomes ``idx``."""
+    rows = documents.select(key, F.posexplode("artists").alias("idx", "p"))
+    return rows.select(key, F.col("idx").cast("int").alias("idx"), *[F.col(f"p.{c}").alias(c) for c in PROFILE_FIELDS])
+
+
+def read_network(spark: SparkSession, path: str) -> DataFrame:
+    """The profiles of written documents, by ``graph_id`` and ``idx``."""
+    return _profile_rows(read_documents(spark, path), "graph_id")
+
+
+def read_document_files(spark: SparkSession, path: str) -> DataFrame:
+    """The profiles of a folder of document files from any writer, by ``file`` (its full path) and ``idx``."""
+    files = spark.read.schema(schemas.NETWORK_DOCUMENT).option("multiLine", "true").json(path)
+    return _profile_rows(files.select(F.col("_metadata.file_path").alias("file"), "artists"), "file")

@@ -37,7 +37,7 @@ def _apply_batches(refresher: EdgeRefresher):
         batch = batch.persist()
         searches = batch.filter(F.col("search").isNotNull()).select("search.*")
         pages = batch.filter(F.col("page").isNotNull()).select("page.*")
-        refresher.apply(searches, pages, cursors={}, extra={"epoch": epoch})
+        refresher.apply(searches, pages, extra={"epoch": epoch})
         batch.unpersist()
 
     return apply
@@ -88,7 +88,7 @@ def stream_resolved_entities(
         if refresher.store.last_commit().get("epoch", -1) >= epoch:
             return
         batch = batch.persist()
-        refresher.apply(batch, empty_pages, cursors={}, extra={"epoch": epoch})
+        refresher.apply(batch, empty_pages, extra={"epoch": epoch})
         batch.unpersist()
 
     (

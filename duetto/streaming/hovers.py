@@ -1,44 +1,41 @@
 """Hover events as streams: event-time window counts and viewer sessions.
 
-Events are read as a stream, events received more than an hour after they
-occurred are ignored, and exact copies are dropped by ``event_id`` within a
-one-hour watermark on ``occurred_at``. The clean events are written by a first
-query to a Parquet folder, which two downstream queries read as streams:
-
-* ten-minute tumbling windows per graph, aggregated by Spark's stateful window
-  aggregation in update mode and upserted into a stored table by key;
-* viewer sessions split by 30 minutes of inactivity, kept per viewer by a
-  custom stateful operator (``applyInPandasWithState``): its state holds only the
-  sessions that may still grow, and each emitted session names the earlier
-  fragments it absorbed so the stored table replaces them by key.
-
-Because an event arrives at most an hour after it occurs and the watermark
-trails the latest event time by an hour, no counted event is ever behind the
-watermark when events arrive in order of receipt; the state of closed windows
-and sessions is dropped as the watermark passes. Every query keeps a
-checkpoint, and every stored-table commit records its micro-batch id, so a
-restarted stream neither loses nor double counts events.
+Events received more than an hour after they occurred are ignored; that rule looks
+at the event alone, so the results never depend on the order in which events or
+files arrive. A first query writes the counted events to a Parquet folder divided
+by day. A second one follows that folder and, for every micro-batch, summarises the
+days it touches anew from all their events:
+
+* ten-minute tumbling windows per graph;
+* each viewer's half hours. Events of one half hour are never more than 30 minutes
+  apart, so a half hour always lies within one session, and sessions are put
+  together from these few rows. No task ever holds all events of a viewer.
+
+Copies of an event disappear as a day is summarised, however far apart they arrive.
+Nothing is kept in memory between micro-batches: the state is the folder of events
+and the stored summaries. Both queries keep a checkpoint, and every commit records
+its micro-batch, so a restarted stream neither loses nor double counts events.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from duetto import schemas
 from duetto.session import work_folder
-from duetto.sources.store import SnapshotStore
+from duetto.sources.store import SnapshotStore, parts_of
 from duetto.streaming.sources import stream_folder, stream_table
 
 LATENESS = "1 hour"
 WINDOW = "10 minutes"
 SESSION_GAP_US = 30 * 60 * 1_000_000
+DAY_US = 24 * 60 * 60 * 1_000_000
+
+COUNTED_EVENTS = T.StructType([*schemas.HOVER_EVENTS.fields, T.StructField("day", T.IntegerType())])
 
 WINDOW_COUNTS = T.StructType(
     [
@@ -51,188 +48,132 @@ WINDOW_COUNTS = T.StructType(
     ]
 )
 
-SESSIONS = T.StructType(
+HALF_HOURS = T.StructType(
     [
         T.StructField("viewer_id", T.StringType()),
-        T.StructField("session_start", T.TimestampType()),
-        T.StructField("session_end", T.TimestampType()),
+        T.StructField("slot", T.LongType()),
+        T.StructField("graph_id", T.LongType()),
+        T.StructField("first_at", T.TimestampType()),
+        T.StructField("last_at", T.TimestampType()),
         T.StructField("n_events", T.LongType()),
-        T.StructField("n_graphs", T.LongType()),
     ]
 )
 
-SESSION_UPDATES = T.StructType([*SESSIONS.fields, T.StructField("replaces", T.ArrayType(T.TimestampType()))])
 
-SESSION_STATE = T.StructType([T.StructField("sessions", T.StringType())])
+def utc_day(time: str) -> F.Column:
+    """Days since the epoch in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_micros(time) / F.lit(DAY_US)).cast("int")
 
 
 def counted_events(events: DataFrame) -> DataFrame:
-    """Events received within the allowed lateness, copies dropped within the watermark."""
+    """Events received within the allowed lateness, with their day."""
     timely = events.filter(F.col("received_at") <= F.col("occurred_at") + F.expr(f"INTERVAL {LATENESS}"))
-    return timely.withWatermark("occurred_at", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
+    return timely.withColumn("day", utc_day("occurred_at"))
 
 
-def window_counts(clean: DataFrame) -> DataFrame:
+def window_counts(events: DataFrame) -> DataFrame:
     """Per graph and ten-minute window: events, distinct viewers, node and chord hovers."""
     return (
-        clean.withWatermark("occurred_at", LATENESS)
-        .groupBy("graph_id", F.window("occurred_at", WINDOW).alias("w"))
+        events.groupBy("graph_id", F.window("occurred_at", WINDOW).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("n_events"),
-            F.size(F.collect_set("viewer_id")).cast("long").alias("n_viewers"),
-            F.sum((F.col("kind") == "group").cast("long")).alias("n_groups"),
-            F.sum((F.col("kind") == "chord").cast("long")).alias("n_chords"),
+            F.count_distinct("viewer_id").alias("n_viewers"),
+            F.count_if(F.col("kind") == "group").alias("n_groups"),
+            F.count_if(F.col("kind") == "chord").alias("n_chords"),
         )
         .select("graph_id", F.col("w.start").alias("window_start"), "n_events", "n_viewers", "n_groups", "n_chords")
     )
 
 
-def _to_us(ts: pd.Series) -> list[int]:
-    return (pd.to_datetime(ts, utc=True).astype("int64") // 1000).tolist()
-
-
-def _utc(us: int) -> pd.Timestamp:
-    return pd.Timestamp(us, unit="us", tz="UTC")
-
+def half_hours(events: DataFrame) -> DataFrame:
+    """Each viewer's events reduced to one row per half hour and graph."""
+    slot = F.floor(F.unix_micros("occurred_at") / F.lit(SESSION_GAP_US)).alias("slot")
+    return events.groupBy("viewer_id", slot, "graph_id").agg(
+        F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at"), F.count(F.lit(1)).alias("n_events")
+    )
 
-def merge_sessions(open_sessions: list[list], times_us: list[int], graph_ids: list[int]) -> list[dict]:
-    """Merge new events into a viewer's open sessions by a sweep in time order.
 
-    ``open_sessions`` holds [start_us, end_us, n_events, graph_ids] of sessions
-    already emitted (each stored under its start). Returns every resulting
-    session with ``changed`` (it took new events) and ``absorbed`` (the starts of
-    emitted sessions it now covers).
-    """
-    items = [
-        {"start": s, "end": e, "n": n, "graphs": set(g), "absorbed": [s], "changed": False}
-        for s, e, n, g in open_sessions
-    ]
-    items += [
-        {"start": t, "end": t, "n": 1, "graphs": {g}, "absorbed": [], "changed": True}
-        for t, g in zip(times_us, graph_ids)
-    ]
-    items.sort(key=lambda x: (x["start"], x["end"]))
-    merged: list[dict] = []
-    for item in items:
-        if merged and item["start"] - merged[-1]["end"] <= SESSION_GAP_US:
-            last = merged[-1]
-            last["end"] = max(last["end"], item["end"])
-            last["n"] += item["n"]
-            last["graphs"] |= item["graphs"]
-            last["absorbed"] += item["absorbed"]
-            last["changed"] = True
-        else:
-            merged.append(item)
-    return merged
-
-
-def _sessions_operator(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (viewer,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    stored = json.loads(state.get[0]) if state.exists else []
-    events = pd.concat(list(batches), ignore_index=True)
-    merged = merge_sessions(stored, _to_us(events["occurred_at"]), events["graph_id"].tolist())
-    rows = [
-        (
-            viewer,
-            _utc(m["start"]),
-            _utc(m["end"]),
-            m["n"],
-            len(m["graphs"]),
-            [_utc(a) for a in m["absorbed"] if a != m["start"]],
-        )
-        for m in merged
-        if m["changed"]
-    ]
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    still_open = [m for m in merged if m["end"] + SESSION_GAP_US >= watermark_us]
-    if still_open:
-        state.update((json.dumps([[m["start"], m["end"], m["n"], sorted(m["graphs"])] for m in still_open]),))
-        state.setTimeoutTimestamp(max(m["end"] for m in still_open) // 1000 + SESSION_GAP_US // 1000 + 1)
-    else:
-        state.remove()
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in SESSION_UPDATES.fields])
-
-
-def session_updates(clean: DataFrame) -> DataFrame:
+def sessions(parts: DataFrame) -> DataFrame:
+    """Sessions split by more than 30 minutes without an event, from half hours."""
+    slots = parts.groupBy("viewer_id", "slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    by_viewer = Window.partitionBy("viewer_id").orderBy("slot")
+    idle = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(by_viewer))
+    opened = slots.withColumn("opened_at", F.when(idle.isNull() | (idle > SESSION_GAP_US), F.col("first_at")))
+    placed = opened.select("viewer_id", "slot", F.max("opened_at").over(by_viewer).alias("session_start"))
     return (
-        clean.withWatermark("occurred_at", LATENESS)
-        .groupBy("viewer_id")
-        .applyInPandasWithState(
-            _sessions_operator, SESSION_UPDATES, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
+        parts.join(placed, ["viewer_id", "slot"])
+        .groupBy("viewer_id", "session_start")
+        .agg(
+            F.max("last_at").alias("session_end"),
+            F.sum("n_events").alias("n_events"),
+            F.count_distinct("graph_id").alias("n_graphs"),
         )
     )
 
 
-def _upsert_sink(store: SnapshotStore, name: str, schema: T.StructType, keys: list[str], replaced=None):
-    def sink(batch: DataFrame, epoch: int) -> None:
-        last = store.last_commit()
-        if last.get("epoch", -1) >= epoch:
-            return
-        batch = batch.persist()
-        current = store.read(name, schema, last)
-        gone = batch.select(*keys)
-        if replaced is not None:
-            gone = gone.unionByName(replaced(batch))
-        kept = current.join(gone, keys, "left_anti")
-        version = store.write(name, kept.unionByName(batch.select(*schema.fieldNames())), last["run"] + 1)
-        store.commit({"run": last["run"] + 1, "tables": {**last.get("tables", {}), name: version}, "cursors": {}, "epoch": epoch})
-        batch.unpersist()
-
-    return sink
-
-
-def _drain(df: DataFrame, sink, checkpoint: str, mode: str) -> None:
+def follow_counted_events(
+    spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None
+) -> str:
+    """Write the counted events of the hover stream under ``root``; returns their folder."""
+    events = stream_table(spark, folder, "hover_events", schemas.HOVER_EVENTS, max_files_per_trigger)
+    path = f"{root}/counted_events"
     (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
+        counted_events(events)
+        .writeStream.format("parquet")
+        .partitionBy("day")
+        .option("path", path)
+        .option("checkpointLocation", f"{root}/_checkpoints/events")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
+    return path
 
 
-def clean_event_stream(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None) -> str:
-    """Write the counted events of the hover stream under ``root``; returns their folder."""
-    events = stream_table(spark, folder, "hover_events", schemas.HOVER_EVENTS, max_files_per_trigger)
-    path = f"{root}/clean_events"
+def follow_summary(
+    spark: SparkSession, counted: str, root: str, name: str, schema: T.StructType, time: str, summarise: Callable
+) -> DataFrame:
+    """Keep ``summarise(events)`` stored day by day as counted events arrive; returns all of it.
+
+    ``time`` is the column of the summary whose day is that of the events behind it.
+    """
+    store = SnapshotStore(spark, f"{root}/summaries")
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        last = store.last_commit()
+        if last.get("epoch", -1) >= epoch:
+            return
+        days = parts_of(batch, F.col("day"))
+        events = spark.read.schema(COUNTED_EVENTS).parquet(counted).filter(F.col("day").isin(days))
+        rows = summarise(events.dropDuplicates(["event_id"]))
+        run = last["run"] + 1
+        versions = store.replace_parts(name, rows, utc_day(time), days, run, last)
+        store.commit({"run": run, "tables": {name: versions}, "epoch": epoch})
+
     (
-        counted_events(events)
-        .writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", f"{root}/_checkpoints/clean")
+        stream_folder(spark, counted, COUNTED_EVENTS)
+        .writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{root}/_checkpoints/{name}")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return path
+    return store.read(name, schema)
 
 
 def stream_hover_window_counts(
     spark: SparkSession, folder: str, store: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Drain the hover stream into the window counts kept under ``store`` and return them."""
     root = store or work_folder(spark, "hover-windows")
-    clean = stream_folder(spark, clean_event_stream(spark, folder, root, max_files_per_trigger), schemas.HOVER_EVENTS)
-    results = SnapshotStore(spark, f"{root}/windows")
-    sink = _upsert_sink(results, "window_counts", WINDOW_COUNTS, ["graph_id", "window_start"])
-    _drain(window_counts(clean), sink, f"{root}/_checkpoints/windows", "update")
-    return results.read("window_counts", WINDOW_COUNTS)
+    counted = follow_counted_events(spark, folder, root, max_files_per_trigger)
+    return follow_summary(spark, counted, root, "window_counts", WINDOW_COUNTS, "window_start", window_counts)
 
 
 def stream_hover_sessions(
     spark: SparkSession, folder: str, store: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Drain the hover stream into the half hours kept under ``store`` and return the sessions."""
     root = store or work_folder(spark, "hover-sessions")
-    clean = stream_folder(spark, clean_event_stream(spark, folder, root, max_files_per_trigger), schemas.HOVER_EVENTS)
-    results = SnapshotStore(spark, f"{root}/sessions")
-
-    def replaced(batch: DataFrame) -> DataFrame:
-        return batch.select("viewer_id", F.explode("replaces").alias("session_start"))
-
-    sink = _upsert_sink(results, "sessions", SESSIONS, ["viewer_id", "session_start"], replaced)
-    _drain(session_updates(clean), sink, f"{root}/_checkpoints/sessions", "update")
-    return results.read("sessions", SESSIONS)
+    counted = follow_counted_events(spark, folder, root, max_files_per_trigger)
+    return sessions(follow_summary(spark, counted, root, "half_hours", HALF_HOURS, "first_at", half_hours))

@@ -11,6 +11,7 @@ from compare import spark_rows
 from duetto import schemas
 from duetto.plans import network
 from duetto.sources.documents import current_profiles, parse_documents
+from duetto.sources.json_io import read_document_files
 from duetto.sources.tables import Tables
 
 
@@ -56,18 +57,29 @@ def test_documents_round_trip(spark, sf0001, tmp_path):
     written = network.build_network_documents(spark, sf0001, out)
     expected = network.network_profiles(Tables(spark, sf0001))
     assert spark_rows(written) == spark_rows(expected)
-    text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(os.path.join(out, "documents", "*", "*.json")))
+    files = glob.glob(os.path.join(out, "documents", "*", "graph_id=*", "*.json"))
+    texts = [open(p, encoding="utf-8").read() for p in files]
+    assert len(texts) == expected.select("graph_id").distinct().count()
     if any(r.city is None or r.gender is None for r in expected.collect()):
-        assert ":null" in text.replace(" ", "")
-    assert "\\u00" not in text
-    for line in text.splitlines():
-        doc = json.loads(line)
+        assert ":null" in "".join(texts).replace(" ", "")
+    assert "\\u00" not in "".join(texts)
+    for text in texts:
+        doc = json.loads(text)
+        assert list(doc) == ["artists"]
         n = len(doc["artists"])
         assert all(len(p["colaborations"]) == n for p in doc["artists"])
     again = network.build_network_documents(spark, sf0001, out)
     assert spark_rows(network.current_documents(spark, out)) == spark_rows(again)
 
 
+def test_pretty_printed_files_stay_separate_documents(spark, tmp_path):
+    for name, indent in (("a", 4), ("b", "\t"), ("c", None)):
+        (tmp_path / f"{name}.json").write_text(json.dumps(_doc([[0, 3], [3, 0]], [name, "Ñu"]), indent=indent))
+    rows = read_document_files(spark, str(tmp_path)).collect()
+    got = {(os.path.basename(r.file), r.idx): (r.name, r.colaborations) for r in rows}
+    assert got == {(f"{n}.json", i): (x, w) for n in "abc" for i, x, w in ((0, n, [0, 3]), (1, "Ñu", [3, 0]))}
+
+
 def test_document_weights_are_symmetric(spark, sf0001):
     rows = network.network_profiles(Tables(spark, sf0001)).collect()
     by_graph: dict[int, dict[int, list[int]]] = {}

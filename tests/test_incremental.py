@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from duetto import schemas
 from duetto.plans import base, graph, ingest
+from duetto.plans.incremental import EdgeRefresher
 from duetto.sources.tables import Tables
 from duetto.streaming import edges as edge_streams
 from duetto.streaming import hovers as hover_streams
@@ -51,6 +52,19 @@ def test_refresh_does_not_depend_on_how_rows_are_split(spark, folder):
     assert spark_rows(got.select("graph_id", "a", "b", "weight")) == spark_rows(graph.collaboration_edges(spark, folder))
 
 
+def test_refresh_leaves_other_parts_in_place(spark, sf0001):
+    t = Tables(spark, sf0001)
+    refresher = EdgeRefresher(spark, tempfile.mkdtemp(prefix="refresh-parts-"))
+    first = refresher.apply(t.search_responses, t.catalog_credit_path)
+    roster = t.search_responses.agg(F.min("graph_id")).first()[0]
+    one = F.col("graph_id") == roster
+    second = refresher.apply(t.search_responses.filter(one), t.catalog_credit_path.filter(one))
+    for name, versions in second["tables"].items():
+        changed = {p for p, v in versions.items() if first["tables"][name].get(p) != v}
+        assert len(changed) <= 1 < len(versions)
+    assert spark_rows(refresher.state("edges")) == spark_rows(refresher.state("edges", first))
+
+
 def test_ingest_is_idempotent(spark, folder):
     store = tempfile.mkdtemp(prefix="ingest-")
     first = spark_rows(ingest.ingest_search_responses(spark, folder, store))
@@ -64,15 +78,16 @@ def test_ingest_is_idempotent(spark, folder):
     assert p1 == spark_rows(ingest.ingest_catalog_pages(spark, folder, pages_store))
 
 
-def _split_copy(spark, folder, name, schema, parts):
-    """Copy one table into ``parts`` files, in order of arrival, as a stream source folder."""
+def _split_copy(spark, folder, name, schema, parts, newest_first=False):
+    """Copy one table into ``parts`` files, cut by time of arrival, as a stream source folder."""
     out = tempfile.mkdtemp(prefix=f"stream-{name}-")
     df = spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
     order = "ingested_at" if "ingested_at" in df.columns else "received_at"
     times = sorted({r[0] for r in df.select(order).collect()})
     bounds = [times[len(times) * k // parts] for k in range(1, parts)]
     edges = [None, *bounds, None]
-    for lo, hi in zip(edges, edges[1:]):  # files land one after another, in order of arrival
+    spans = list(zip(edges, edges[1:]))
+    for lo, hi in reversed(spans) if newest_first else spans:  # files land one after another
         part = df
         if lo is not None:
             part = part.filter(F.col(order) >= F.lit(lo))
@@ -113,7 +128,7 @@ def test_hover_window_stream_equals_brute_force(spark, folder):
         want[(g, w.to_pydatetime().replace(tzinfo=None))] = (
             len(grp), grp.viewer_id.nunique(), int((grp.kind == "group").sum()), int((grp.kind == "chord").sum())
         )
-    src = _split_copy(spark, folder, "hover_events", schemas.HOVER_EVENTS, 3)
+    src = _split_copy(spark, folder, "hover_events", schemas.HOVER_EVENTS, 3, newest_first=True)
     got_df = hover_streams.stream_hover_window_counts(spark, src, tempfile.mkdtemp(prefix="hover-w-"), 1)
     got = {
         (r.graph_id, r.window_start.replace(tzinfo=None)): (r.n_events, r.n_viewers, r.n_groups, r.n_chords)
@@ -133,8 +148,12 @@ def test_hover_session_stream_equals_brute_force(spark, folder):
             if i == len(times) or (times[i] - times[i - 1]).total_seconds() > 1800:
                 want.add((viewer, times[start].to_pydatetime().replace(tzinfo=None), times[i - 1].to_pydatetime().replace(tzinfo=None), i - start, len(set(graphs[start:i]))))
                 start = i
-    src = _split_copy(spark, folder, "hover_events", schemas.HOVER_EVENTS, 3)
-    got_df = hover_streams.stream_hover_sessions(spark, src, tempfile.mkdtemp(prefix="hover-s-"), 1)
+    src = _split_copy(spark, folder, "hover_events", schemas.HOVER_EVENTS, 3, newest_first=True)
+    store = tempfile.mkdtemp(prefix="hover-s-")
+    hover_streams.stream_hover_sessions(spark, src, store, 1)
+    events = spark.read.schema(schemas.HOVER_EVENTS).parquet(f"{folder}/hover_events.parquet")
+    events.limit(50).write.mode("append").parquet(f"{src}/hover_events.parquet")  # copies, after a restart
+    got_df = hover_streams.stream_hover_sessions(spark, src, store, 1)
     got = {
         (r.viewer_id, r.session_start.replace(tzinfo=None), r.session_end.replace(tzinfo=None), r.n_events, r.n_graphs)
         for r in got_df.collect()
