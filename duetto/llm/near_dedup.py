@@ -14,7 +14,9 @@ for documents that passed the first two.
 Scale: documents with equal sets are one class, which takes part once. In a group of classes
 that share a block, a few members are compared with all others first; whoever ends up in one
 component needs no further comparison, so a family of thousands of near copies costs a few
-comparisons per member, not all pairs.
+comparisons per member, not all pairs. Groups that stay open hold documents with a common passage
+and little else in common. Their members are grouped anew by single shingles, the rarest first:
+linked documents share one of their rarest fifth, which a common passage seldom belongs to.
 """
 
 from __future__ import annotations
@@ -155,6 +157,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(arrays, ["cls", "shingles"])
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(cls, key) for every shingle of the sets in (cls, shingles)."""
+    for batch in small_batches(batches):
+        held = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
+        owners = np.repeat(np.asarray(batch.column(0)), [len(x) for x in held])
+        yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(held))], ["cls", "key"])
+
+
 @arrow_udf(BooleanType())
 def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
     out = []
@@ -210,38 +220,74 @@ def _class_components(given: DataFrame, described: DataFrame) -> DataFrame:
     chosen = described.join(members.select("cls").distinct(), "cls", "left_semi")
     first = F.min_by(F.struct("doc_id", "n_shingles", "sketch"), F.struct(F.col("doc_id").isNull(), "doc_id"))
     classes = saved(chosen.groupBy("cls").agg(first.alias("one")).select("cls", "one.*"), "near-classes")
-    members = members.join(classes.select("cls", "n_shingles"), "cls")
+    members = members.join(classes.select("cls", "n_shingles"), "cls").withColumn("rank", F.lit(1))
 
-    links, done, pivots = None, 0, FIRST_PIVOTS
+    links, done, pivots, by_shingle = None, 0, FIRST_PIVOTS, False
     while True:
         found = saved(_compare(members, done, pivots, classes, given), "near-links")
         links = found if links is None else links.unionByName(found)
         labels = saved(link_components(links).select(F.col("node").alias("cls"), "component"), "near-labels")
-        members = members.drop("label").join(labels, "cls", "left").withColumn("label", F.coalesce("component", "cls")).drop("component")
+        members = _labelled(members, labels)
         left = members.filter(F.col("place") > pivots).groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
         open_keys = saved(left.filter("low <> high").select("key"), "near-open")
         if open_keys.isEmpty():
             return labels
-        members = saved(members.join(open_keys, "key", "left_semi"), "near-members")
-        done, pivots = pivots, pivots * PIVOT_GROWTH
+        members = members.join(open_keys, "key", "left_semi")
+        if by_shingle:
+            members = saved(members, "near-members")
+            done, pivots = pivots, pivots * PIVOT_GROWTH
+        else:
+            members = saved(_labelled(_rarest_shingles(members, classes, given), labels), "near-members")
+            by_shingle = True
+
+
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """members with the component of their class so far, the class itself if it has no link."""
+    known = members.drop("label").join(labels, "cls", "left")
+    return known.withColumn("label", F.coalesce("component", "cls")).drop("component")
+
+
+def _rarest_shingles(members: DataFrame, classes: DataFrame, given: DataFrame) -> DataFrame:
+    """The classes of members, grouped by those of their rarest shingles that another class has too.
+
+    All classes rank their shingles by one order, (number of classes, hash). Of two linked sets,
+    neither can have more than a fifth of its shingles before the first common one.
+    """
+    sets = _sets_of(members.select("cls").distinct(), classes, given)
+    shingles = sets.select("cls", "shingles").mapInArrow(_single_shingles, "cls bigint, key bigint")
+    shared = shingles.groupBy("key").agg(F.count(F.lit(1)).alias("held_by")).filter("held_by > 1")
+    found = shingles.join(shared, "key").join(classes.select("cls", "n_shingles"), "cls")
+    own = Window.partitionBy("cls")
+    alone = F.col("n_shingles") - F.count(F.lit(1)).over(own)
+    ranked = found.withColumn("rank", alone + F.row_number().over(own.orderBy("held_by", "key")))
+    ranked = ranked.filter("5 * (rank - 1) <= n_shingles").select("key", "cls", "n_shingles", "rank")
+    return ranked.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("cls")))
+
+
+def _sets_of(wanted: DataFrame, classes: DataFrame, given: DataFrame) -> DataFrame:
+    """(cls, shingles) of the wanted classes, made anew from one text of each."""
+    wanted = saved(classes.join(wanted, "cls", "left_semi").select("cls", F.col("doc_id").alias("wanted_id")), "near-wanted")
+    texts = given.join(wanted.select("wanted_id"), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    sets = texts.select("text").mapInArrow(_sets, "cls bigint, shingles binary")
+    return saved(sets.join(wanted, "cls", "left_semi").dropDuplicates(["cls"]), "near-sets")
 
 
 def _compare(members: DataFrame, done: int, pivots: int, classes: DataFrame, given: DataFrame) -> DataFrame:
-    """Links (a, b) between the members in places done + 1 to pivots and all later ones of other components."""
+    """Links (a, b) between the members in places done + 1 to pivots and all later ones of other components.
+
+    If a key is the first that two sets have in common, they share at most as many as the one with
+    fewer left has from there on; pairs for which that is too few under every key are not compared.
+    """
     one = members.filter((F.col("place") > done) & (F.col("place") <= pivots)).alias("x")
-    near = "5 * least(x.n_shingles, y.n_shingles) >= 4 * greatest(x.n_shingles, y.n_shingles)"
+    near = "9 * (1 + least(x.n_shingles - x.rank, y.n_shingles - y.rank)) >= 4 * (x.n_shingles + y.n_shingles)"
     pairs = one.join(members.alias("y"), F.expr(f"x.key = y.key and x.place < y.place and x.label <> y.label and {near}"))
-    pairs = pairs.select(F.col("x.cls").alias("a"), F.col("y.cls").alias("b")).distinct()
+    pairs = pairs.select(F.least("x.cls", "y.cls").alias("a"), F.greatest("x.cls", "y.cls").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("cls").alias(side), F.struct("n_shingles", "sketch").alias(f"{side}_is")), side)
     may = _may_link("a_is.sketch", "b_is.sketch", "a_is.n_shingles", "b_is.n_shingles")
     pairs = saved(pairs.filter(may).select("a", "b"), "near-pairs")
 
-    wanted = pairs.select(F.col("a").alias("cls")).union(pairs.select("b")).distinct()
-    wanted = saved(classes.join(wanted, "cls", "left_semi").select("cls", F.col("doc_id").alias("wanted_id")), "near-wanted")
-    texts = given.join(wanted.select("wanted_id"), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-    sets = texts.select("text").mapInArrow(_sets, "cls bigint, shingles binary")
-    sets = saved(sets.join(wanted, "cls", "left_semi").dropDuplicates(["cls"]), "near-sets")
+    sets = _sets_of(pairs.select(F.col("a").alias("cls")).union(pairs.select("b")).distinct(), classes, given)
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("cls").alias(side), F.col("shingles").alias(f"{side}_set")), side)
     return pairs.filter(_linked("a_set", "b_set")).select("a", "b")

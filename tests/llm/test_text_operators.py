@@ -200,3 +200,27 @@ def test_quality_agrees_with_labels(spark, docs, empty, sf001):
     nothing = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.drop_low_quality(docs, nothing).count() == docs.count()
     assert quality.drop_low_quality(empty, nothing).count() == 0
+
+
+def test_near_duplicates_with_a_common_passage(spark):
+    """Many texts that share most of one passage: some edited enough to be unlinked, some pairs of them linked."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(90):
+        words = list(base)
+        for place in rng.sample(range(60), rng.choice([1, 2, 4, 6])):
+            words[place] = f"x{i}y{place}"
+        texts.append(words + [f"t{i}n{j}" for j in range(rng.choice([0, 0, 5, 15]))])
+    texts += [words + ["end"] for words in texts[::7]]
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in texts]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if component[i] != component[j] and 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(rows).collect()}
+    assert found == dict(enumerate(component))
+    assert 10 < len(set(component)) < 90
