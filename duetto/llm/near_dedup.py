@@ -238,7 +238,7 @@ def _class_components(given: DataFrame, described: DataFrame) -> DataFrame:
             done, pivots = pivots, pivots * PIVOT_GROWTH
         else:
             members = saved(_labelled(_rarest_shingles(members, classes, given), labels), "near-members")
-            by_shingle = True
+            by_shingle, pivots = True, FIRST_PIVOTS * PIVOT_GROWTH
 
 
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
