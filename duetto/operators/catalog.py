@@ -119,32 +119,33 @@ def page_titles(limit: int | None = PAGE_SIZE):
     return F.transform(releases, lambda r: r["title"])
 
 
-def collect_titles(catalogs: DataFrame, limit: int | None = PAGE_SIZE) -> DataFrame:
+def collect_titles(catalogs: DataFrame, limit: int | None = PAGE_SIZE, carry: Sequence[str] = ()) -> DataFrame:
     """The record list of each catalogue: titles in page order, repeats and nulls kept."""
-    return catalogs.select("graph_id", "owner_id", page_titles(limit).alias("record_list"))
+    return catalogs.select("graph_id", "owner_id", *carry, page_titles(limit).alias("record_list"))
 
 
-def count_releases(catalogs: DataFrame, limit: int | None = PAGE_SIZE) -> DataFrame:
+def count_releases(catalogs: DataFrame, limit: int | None = PAGE_SIZE, carry: Sequence[str] = ()) -> DataFrame:
     """Listed releases (reissues each time) and distinct exact titles (null is one value)."""
     titles = page_titles(limit)
     return catalogs.select(
         "graph_id",
         "owner_id",
+        *carry,
         F.size(titles).cast("long").alias("number_releases"),
         F.size(F.array_distinct(titles)).cast("long").alias("distinct_titles"),
     )
 
 
-def capped_catalogues(catalogs: DataFrame) -> DataFrame:
+def listed_releases(catalogs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """How many releases each catalogue row lists and how many the service reports."""
+    listed = F.size("releases").cast("int").alias("listed")
+    return catalogs.select("graph_id", "owner_id", *carry, listed, F.col("release_count").cast("int").alias("reported"))
+
+
+def capped_catalogues(counts: DataFrame) -> DataFrame:
     """Catalogues whose page lists fewer releases than the service reports."""
-    listed = F.size("releases")
-    return catalogs.filter(F.col("release_count") > listed).select(
-        "graph_id",
-        "owner_id",
-        listed.cast("int").alias("listed"),
-        F.col("release_count").cast("int").alias("reported"),
-        (F.col("release_count") - listed).cast("int").alias("missing"),
-    )
+    missing = (F.col("reported") - F.col("listed")).alias("missing")
+    return counts.filter("reported > listed").select("graph_id", "owner_id", "listed", "reported", missing)
 
 
 def title_case_variants(releases: DataFrame) -> DataFrame:

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from duetto.operators import entities as ent
 from duetto.operators import graph
-from duetto.operators.current import current_searches
+from duetto.operators.catalog import collect_titles
+from duetto.operators.current import current_catalogs, current_searches
 from duetto.sources.tables import Tables
 
+#: What decides the current fetch of a catalogue.
+FETCH = ("fetched_at", "fetch_id")
+
 
 def roster_entities(t: Tables) -> DataFrame:
     """Resolved, de-duplicated and indexed entities of every roster."""
@@ -32,6 +36,11 @@ def roster_directed(t: Tables, entities: DataFrame | None = None) -> DataFrame:
     return graph.roster_directed(t.catalog_credit_path, ids)
 
 
+def record_lists(t: Tables) -> DataFrame:
+    """The record list of every current catalogue; only titles are shuffled to find the current fetch."""
+    return current_catalogs(collect_titles(t.catalog_listing, carry=FETCH)).drop(*FETCH)
+
+
 def roster_edges(t: Tables, entities: DataFrame | None = None) -> DataFrame:
     return graph.symmetrize(roster_directed(t, entities))
 

@@ -61,15 +61,19 @@ def restrict_to_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def collect_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The record list of every current catalogue."""
-    return cat.collect_titles(current_catalogs(Tables(spark, folder).catalog_listing))
+    return base.record_lists(Tables(spark, folder))
 
 
 def count_releases(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.count_releases(current_catalogs(Tables(spark, folder).catalog_listing))
+    """Releases and distinct titles of every current catalogue, counted inside each page row."""
+    counts = cat.count_releases(Tables(spark, folder).catalog_listing, carry=base.FETCH)
+    return current_catalogs(counts).drop(*base.FETCH)
 
 
 def capped_catalogues(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.capped_catalogues(current_catalogs(Tables(spark, folder).catalog_listing))
+    """Current catalogues of which the service has more releases than their page lists."""
+    counts = cat.listed_releases(Tables(spark, folder).catalog_listing, carry=base.FETCH)
+    return cat.capped_catalogues(current_catalogs(counts).drop(*base.FETCH))
 
 
 def title_case_variants(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetto.operators import catalog as cat
 from duetto.operators import graph
-from duetto.operators.current import current_catalogs
 from duetto.plans import base
 from duetto.session import work_folder
 from duetto.sources.json_io import assemble_network, read_documents, read_network, write_network
@@ -24,7 +22,7 @@ def network_profiles(t: Tables) -> DataFrame:
     """One profile per roster entity: attributes, weight vector, record list, release count."""
     entities = base.roster_entities(t)
     vectors = graph.adjacency_vectors(base.roster_edges(t, entities), entities)
-    titles = cat.collect_titles(current_catalogs(t.catalog_listing)).withColumnRenamed("owner_id", "id")
+    titles = base.record_lists(t).withColumnRenamed("owner_id", "id")
     profiles = entities.join(vectors.select("graph_id", "idx", "colaborations"), ["graph_id", "idx"]).join(
         titles, ["graph_id", "id"], "left"
     )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from duetto.operators import layout as lay
-from duetto.plans import graph
+from duetto.plans import catalog, graph
 from duetto.sources.tables import Tables
 
 
@@ -26,3 +28,14 @@ def test_layout_plan_has_no_self_join(spark, sf001):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text
     assert text.count("Exchange hashpartitioning(matrix_id") <= 2
+
+
+@pytest.mark.parametrize("job", [catalog.collect_titles, catalog.count_releases, catalog.capped_catalogues])
+def test_releases_are_reduced_before_the_shuffle(spark, sf001, job):
+    """The exchange moves titles or counts, never the pages' release arrays."""
+    df = job(spark, sf001)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    below = text[text.index("Exchange hashpartitioning") :]
+    sorted_rows = next(line for line in below.splitlines()[1:] if "Project" in line)
+    assert "AS record_list" in sorted_rows or "AS listed" in sorted_rows or "AS number_releases" in sorted_rows
+    assert "Exchange" not in below[below.index(sorted_rows) :]
