@@ -2,14 +2,16 @@
 
 Equal 400-byte strings have the same anchor, the 100-byte run with the smallest hash in them.
 Neighbouring strings with one anchor travel together as one stretch of text. Spark samples
-splitters and deals the stretches into ranges by the leading bytes of their anchors, so equal
-strings never end up on two sides of a boundary. In its range, a task sorts the suffixes of all
+splitters and deals the stretches into ranges by their anchors, in order of the leading bytes, so
+equal strings never end up on two sides of a boundary. In its range, a task sorts the suffixes of all
 strings that could be equal, digit by digit and going on only where they tie (multikey quicksort);
 strings still tied after 400 bytes are repeated. A digit is the hash of its bytes, so its width can
 grow from 8 bytes, which part most strings, to 144.
 
 Scale: a count-min prefilter (repeat_sketch) keeps back all stretches whose anchor is unique. In
-a range, equal stretches are held once, so thousands of copies of a passage take the space of one.
+a range, equal stretches are held once, so many copies of a passage take the space of one. Anchors
+with more than CROWD places, such as those of boilerplate, are never gathered: Spark counts the
+hashes of their strings, partly before the shuffle, and looks up where the repeated ones stand.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetto.llm.arrays import mix, run_hashes, small_batches, text_slices
-from duetto.llm.repeat_sketch import marked, repeated_cells, sliding_min
+from duetto.llm.repeat_sketch import cells, counted_cells, marked, sliding_min
+from duetto.llm.store import saved
 from duetto.llm.word_repeats import covered
 
 LENGTH = 400
@@ -36,6 +39,10 @@ DIGITS = (8, 8, 16, 32, 64, 128, 144)
 #: Most strings in a stretch, and bytes of stretches that a task gathers before it sorts.
 STRETCH = 1024
 GATHER_BYTES = 4 << 20
+#: Most places of an anchor whose stretches one task may gather.
+CROWD = 1000
+#: Strings of a crowded anchor that are counted together as long as they are all equal.
+BLOCK = 64
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -54,10 +61,14 @@ def _runs(texts: pa.Array) -> Iterator[np.ndarray]:
     return map(_byte_runs, _texts(texts))
 
 
-def _stretches(bitmap) -> callable:
-    """The stretches of all strings whose anchor may be repeated; again tells if it is so within one."""
+def _stretches(counted) -> callable:
+    """The stretches of all strings whose anchor may be repeated; again tells if it is so within one.
+
+    first is null, or for a crowded anchor the number of strings before the first whole block.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap, crowds = counted.value
         for batch in small_batches(batches, 500):
             rows = []
             for name, text in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
@@ -66,18 +77,19 @@ def _stretches(bitmap) -> callable:
                 runs = _byte_runs(text)
                 lowest = sliding_min(runs, SPAN)
                 edges = np.concatenate([[0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, [len(lowest)]])
-                held = marked(bitmap.value, lowest[edges[:-1]])
-                for i, j in zip(edges[:-1][held], edges[1:][held]):
+                held = marked(bitmap, lowest[edges[:-1]])
+                crowded = np.isin(cells(lowest[edges[:-1][held]]), crowds).tolist()
+                for i, j, many in zip(edges[:-1][held], edges[1:][held], crowded):
                     anchor = int(i + np.argmax(runs[i : i + SPAN] == lowest[i]))
                     lead = text[anchor : anchor + LEAD_BYTES].tobytes()
                     again = bool(np.count_nonzero(runs[i : j + SPAN - 1] == lowest[i]) > 1)
                     for at in range(i, j, STRETCH):
                         to = min(at + STRETCH, j)
                         stretch = text[at : to + LENGTH - 1].tobytes()
-                        rows.append((lead, int(lowest[i].view(np.int64)), again, name, int(at), stretch))
-            kinds = (pa.binary(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary())
-            arrays = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)]
-            yield pa.RecordBatch.from_arrays(arrays, ["lead", "anchor", "again", "name", "start", "stretch"])
+                        rows.append((lead, int(lowest[i].view(np.int64)), again, name, int(at), stretch, (anchor - at) % BLOCK if many else None))
+            kinds = (pa.binary(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
+            arrays = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)]
+            yield pa.RecordBatch.from_arrays(arrays, ["lead", "anchor", "again", "name", "start", "stretch", "first"])
 
     return cut
 
@@ -129,7 +141,7 @@ def _repeated(stretches: dict[tuple[int, bool, bytes], list]) -> Iterator[tuple[
 
 
 def _sort_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come in order of their lead; what is gathered is sorted when a new lead begins."""
+    """Rows come in order of their anchor; what is gathered is sorted when a new anchor begins."""
     gathered, size, last = defaultdict(list), 0, None
 
     def result():
@@ -138,16 +150,53 @@ def _sort_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in small_batches(batches):
         for lead, anchor, again, name, start, text in zip(*(c.to_pylist() for c in batch.columns)):
-            if lead != last and size > GATHER_BYTES:
+            if (lead, anchor) != last and size > GATHER_BYTES:
                 yield result()
                 gathered, size = defaultdict(list), 0
-            last = lead
+            last = (lead, anchor)
             places = gathered[anchor, again, text]
             size += 0 if places else len(text)
             places.append((name, start))
     yield result()
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of the strings of stretches, in blocks that begin at the same distances from an anchor."""
+    for batch in small_batches(batches, 100):
+        rows = []
+        for anchor, name, start, first, text in zip(*(c.to_pylist() for c in batch.columns)):
+            at = np.arange(len(text) - LENGTH + 1)
+            hashes = run_hashes(_CODES[np.frombuffer(text, np.uint8)], at, at + LENGTH).view(np.int64)
+            for i in range(first - BLOCK if first else 0, len(at), BLOCK):
+                rows.append((anchor, name, start + max(i, 0), hashes[max(i, 0) : i + BLOCK]))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+        arrays = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)]
+        yield pa.RecordBatch.from_arrays(arrays, ["anchor", "name", "start", "hashes"])
+
+
+def _repeated_in_crowds(stretches: DataFrame) -> DataFrame:
+    """(name, start, number) of the repeated strings in stretches, however many share an anchor.
+
+    Equal blocks of strings are counted first, so only different ones are taken apart. What is
+    looked up is stored before each join: both sides are then shuffled as they are, and Spark
+    can split the places of a very common string or block among tasks.
+    """
+    blocks = stretches.select("anchor", "name", "start", "first", "stretch").mapInArrow(
+        _blocks, "anchor bigint, name bigint, start bigint, hashes array<bigint>"
+    ).withColumn("block", F.xxhash64("hashes"))
+    kinds = saved(blocks.groupBy("anchor", "block", "hashes").agg(F.count(F.lit(1)).alias("n")), "byte-blocks")
+    strings = kinds.select("anchor", "block", "n", F.posexplode("hashes").alias("at", "hash"))
+    repeated = saved(strings.groupBy("anchor", "hash").agg(F.sum("n").alias("n")).filter("n > 1").drop("n"), "byte-strings")
+    marks = strings.join(repeated, ["anchor", "hash"]).groupBy("anchor", "block").agg(F.collect_list("at").alias("marks"))
+    found = blocks.select("anchor", "block", "name", "start", F.size("hashes").alias("size")).join(
+        saved(marks, "byte-marks"), ["anchor", "block"]
+    )
+    run = lambda start, number: F.struct(start.alias("start"), number.cast("long").alias("number"))
+    single = F.transform("marks", lambda at: run(F.col("start") + at, F.lit(1)))
+    whole = F.array(run(F.col("start"), F.col("size")))
+    return found.select("name", F.inline(F.when(F.size("marks") == F.col("size"), whole).otherwise(single)))
+
+
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, 500):
         rows = []
@@ -170,12 +219,17 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     named = texts.withColumn("name", F.xxhash64("doc_id", "text"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_cells(texts.select("text"), _runs, SPAN))
+    bitmap, crowds = counted_cells(texts.select("text"), _runs, SPAN, CROWD)
+    counted = docs.sparkSession.sparkContext.broadcast((bitmap, crowds))
     cut = named.select("name", "text").mapInArrow(
-        _stretches(bitmap), "lead binary, anchor bigint, again boolean, name bigint, start bigint, stretch binary"
+        _stretches(counted),
+        "lead binary, anchor bigint, again boolean, name bigint, start bigint, stretch binary, first bigint",
     )
-    ranges = cut.repartitionByRange("lead").sortWithinPartitions("lead")
+    cut = saved(cut, "byte-stretches")
+    ranges = cut.filter("first IS NULL").drop("first").repartitionByRange("lead", "anchor").sortWithinPartitions("lead", "anchor")
     found = ranges.mapInArrow(_sort_ranges, "name bigint, start bigint, number bigint")
+    if len(crowds):
+        found = found.union(_repeated_in_crowds(cut.filter("first IS NOT NULL")))
     repeated = found.groupBy("name").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"

@@ -44,6 +44,13 @@ def repeated_cells(texts: DataFrame, runs_of: Callable[[pa.Array], Iterator[np.n
 
     runs_of yields, per text, the hashes of its runs; a window holds span runs.
     """
+    return counted_cells(texts, runs_of, span)[0]
+
+
+def counted_cells(
+    texts: DataFrame, runs_of: Callable[[pa.Array], Iterator[np.ndarray]], span: int, crowd: int = 1 << 62
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bitmap of repeated_cells, and the sorted cells that were counted more than crowd times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -55,19 +62,23 @@ def repeated_cells(texts: DataFrame, runs_of: Callable[[pa.Array], Iterator[np.n
                     highest = ~sliding_min(~padded, span)
                     found.append(cells(runs[runs == highest]))
             cell, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), pa.array(np.minimum(n, 2))], ["cell", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), pa.array(n)], ["cell", "n"])
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(1 << _SLICE_BITS, dtype=bool)
         bits[part["cell"].to_numpy() & ((1 << _SLICE_BITS) - 1)] = True
-        return pd.DataFrame({"slice": [int(part["cell"].iloc[0]) >> _SLICE_BITS], "bits": [np.packbits(bits).tobytes()]})
+        crowded = part["cell"].to_numpy()[part["n"].to_numpy() > crowd].astype(np.int64)
+        slice_of = int(part["cell"].iloc[0]) >> _SLICE_BITS
+        return pd.DataFrame({"slice": [slice_of], "bits": [np.packbits(bits).tobytes()], "crowded": [crowded.tobytes()]})
 
     counted = texts.mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).filter("n > 1")
-    slices = counted.groupBy(F.shiftright("cell", _SLICE_BITS)).applyInPandas(pack, "slice int, bits binary")
+    slices = counted.groupBy(F.shiftright("cell", _SLICE_BITS)).applyInPandas(pack, "slice int, bits binary, crowded binary")
     bitmap = np.zeros((1 << CELL_BITS - _SLICE_BITS, 1 << _SLICE_BITS - 3), dtype=np.uint8)
-    for at, bits in slices.toPandas().itertuples(index=False):
+    crowded = [np.zeros(0, np.int64)]
+    for at, bits, cell in slices.toPandas().itertuples(index=False):
         bitmap[at] = np.frombuffer(bits, np.uint8)
-    return bitmap.ravel()
+        crowded.append(np.frombuffer(cell, np.int64))
+    return bitmap.ravel(), np.sort(np.concatenate(crowded))
 
 
 def marked(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:

@@ -118,6 +118,31 @@ def test_repeats_are_removed(docs, empty, rows, kind):
     assert remove(empty).count() == 0
 
 
+def test_common_passages_are_not_gathered_in_one_task(spark, monkeypatch):
+    # Invented documents: one passage between different random letters, and a text of one letter.
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = letters(420)
+    texts = [letters(350) + passage[: rng.choice([150, 399, 420])] + letters(350) for _ in range(60)] + ["a" * 900]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
+    want = {}
+    for doc_id, text in enumerate(texts):
+        gone = {j for i in range(len(text) - 399) if seen[text[i : i + 400]] > 1 for j in range(i, i + 400)}
+        want[doc_id] = hashlib.sha256("".join(c for j, c in enumerate(text) if j not in gone).encode()).hexdigest()
+
+    def bounded(batches, sort=byte_repeats._sort_ranges):
+        batches = list(batches)
+        places = Counter(anchor for batch in batches for anchor in batch.column(1).to_pylist())
+        assert max(places.values(), default=0) <= 20
+        return sort(iter(batches))
+
+    monkeypatch.setattr(byte_repeats, "CROWD", 20, raising=False)
+    monkeypatch.setattr(byte_repeats, "_sort_ranges", bounded)
+    found = {r.doc_id: r.kept_sha256 for r in byte_repeats.remove_repeated_bytes(docs).collect()}
+    assert found == want
+
+
 def test_mixing_meets_its_targets(docs, empty, rows):
     found = mixing.mix_sources(docs).toPandas()
     assert len(found) == len(rows) and (found["taken"] <= 2 * found["size"]).all()
