@@ -6,9 +6,10 @@
   rounds are summed. Vectors are kept in long form (artist, dimension, value),
   so each round is a join with the edges and a partially aggregated sum: a
   prolific artist's neighbourhood is combined map-side, never collected.
-* Link scores rank pairs of artists credited together on one recorded track
-  (two guests are not linked by a credit) who are not yet linked, by
-  Adamic–Adar over their common neighbours in the collaboration graph.
+* Link scores rank pairs of artists who are not yet linked by Adamic–Adar over
+  their common neighbours in the collaboration graph. Scored are all pairs with
+  similar neighbourhoods and those credited together on one recorded track (two
+  guests are not linked by a credit).
 * Types missing from search hits are predicted by a multinomial logistic
   regression (``pyspark.ml``) on catalogue and graph features and name tokens.
 """
@@ -21,7 +22,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duetto.operators.algorithms import _cut
@@ -29,6 +30,9 @@ from duetto.operators.graph import both_directions
 
 EMBEDDING_DIM = 32
 EMBEDDING_ROUNDS = 3
+#: Least Jaccard similarity of two neighbourhoods, and least number of common neighbours, of a scored pair.
+LEAST_SIMILARITY = 0.2
+LEAST_COMMON = 2
 SPARSITY = 3  # one in SPARSITY/... entries of the random projection is non-zero (Achlioptas)
 
 
@@ -129,6 +133,39 @@ def link_scores(candidates: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_rare_neighbours(edges: DataFrame) -> DataFrame:
+    """(a, b), a < b: a superset of the pairs with similar neighbourhoods, without expanding hubs.
+
+    With neighbours ordered from the rarest to the most common, two similar neighbourhoods
+    share one among the first of both: all but the last of those they must have in common.
+    """
+    adj = both_directions(edges, keys=()).select("id", "other")
+    degree = adj.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
+    commonness = degree.select(F.col("id").alias("other"), F.col("deg").alias("common"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("common", "other"))
+    needed = F.greatest(F.lit(LEAST_COMMON), F.ceil(F.col("deg") * LEAST_SIMILARITY - 1e-9))
+    rare = adj.join(commonness, "other").withColumn("place", place).join(degree, "id").filter(F.col("place") <= F.col("deg") - needed + 1)
+    rare = _cut(rare.select("id", "other", "deg"))
+    one = rare.select(F.col("id").alias("a"), "other", F.col("deg").alias("deg_a"))
+    two = rare.select(F.col("id").alias("b"), "other", F.col("deg").alias("deg_b"))
+    alike = F.least("deg_a", "deg_b") >= F.greatest("deg_a", "deg_b") * LEAST_SIMILARITY - 1e-9
+    return one.join(two, "other").filter((F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
+
+
+def unlinked_pair_scores(credited: DataFrame, edges: DataFrame) -> DataFrame:
+    """link_scores of the credited pairs and of all pairs with similar neighbourhoods."""
+    similar = _sharing_rare_neighbours(edges).withColumn("n_tracks", F.lit(0).cast("long"))
+    candidates = credited.select("a", "b", "n_tracks").union(similar).groupBy("a", "b").agg(F.sum("n_tracks").alias("n_tracks"))
+    degree = both_directions(edges, keys=()).groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
+    scored = link_scores(candidates, edges)
+    sized = scored.join(degree.select(F.col("id").alias("a"), F.col("deg").alias("deg_a")), "a", "left").join(
+        degree.select(F.col("id").alias("b"), F.col("deg").alias("deg_b")), "b", "left"
+    )
+    common = F.col("common_neighbours")
+    alike = (common >= LEAST_COMMON) & (common >= (F.col("deg_a") + F.col("deg_b") - common) * LEAST_SIMILARITY - 1e-9)
+    return sized.filter((F.col("n_tracks") > 0) | alike).select(*scored.columns)
+
+
 NUMERIC_FEATURES = [
     "n_releases",
     "distinct_titles",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duetto.operators import learning as ml
+from duetto.operators.algorithms import _cut
 from duetto.operators.catalog import cap_page, explode_releases, flatten_credits
 from duetto.operators.current import current_catalogs_by_owner
 from duetto.plans import base
@@ -22,9 +23,9 @@ def artist_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collaboration_link_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of co-credited artist pairs that have not collaborated yet."""
+    """Scores of artist pairs that have not collaborated yet but share neighbours or a track."""
     t = Tables(spark, folder)
-    return ml.link_scores(ml.co_credited_pairs(_owner_credits(t)), base.global_edges(t))
+    return ml.unlinked_pair_scores(ml.co_credited_pairs(_owner_credits(t)), _cut(base.global_edges(t)))
 
 
 def predict_entity_type(spark: SparkSession, folder: str) -> DataFrame:

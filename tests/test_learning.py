@@ -55,6 +55,23 @@ def test_link_scores_match_brute_force(spark):
         assert got[(a, b)][1] == pytest.approx(sum(1 / math.log(len(adj[z])) for z in common))
 
 
+def test_artists_with_common_neighbours_are_scored_without_a_shared_track(spark):
+    # Made-up graph: random links and a hub that everybody knows.
+    rng = random.Random(4)
+    names = [f"n{i:02}" for i in range(30)]
+    links = {tuple(sorted(rng.sample(names, 2))) for _ in range(70)} | {("hub", n) for n in names}
+    edges = spark.createDataFrame([(*x, 1) for x in sorted(links)], "a string, b string, weight long")
+    adj = {n: {a if b == n else b for a, b in links if n in (a, b)} for n in [*names, "hub"]}
+    want = {
+        (a, b): len(adj[a] & adj[b])
+        for a in adj
+        for b in adj
+        if a < b and b not in adj[a] and len(adj[a] & adj[b]) >= max(2, 0.2 * len(adj[a] | adj[b]))
+    }
+    none = spark.createDataFrame([], "a string, b string, n_tracks long")
+    assert want and {(r.a, r.b): r.common_neighbours for r in ml.unlinked_pair_scores(none, edges).collect()} == want
+
+
 def test_co_credit_pairs(spark):
     credits = spark.createDataFrame(
         [("o", 0, 0, 0, True, x) for x in ["o", "p", "q"]] + [("o", 0, 0, 1, True, "p"), ("o", 0, 0, 1, True, "q"), ("o", 0, 0, 2, False, "r")],
