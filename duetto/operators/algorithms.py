@@ -167,28 +167,43 @@ def roster_pagerank(entities: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """(artist_id, community, size) by synchronous weighted label propagation.
-
-    Each artist adopts the label with the greatest total edge weight among its
-    neighbours, ties to the smallest label, for at most ``rounds`` rounds or until
-    no label changes. Labels start as the artists' own ids.
+def label_propagation(edges: DataFrame) -> DataFrame:
+    """(artist_id, community, size) by weighted label propagation, run until no artist gains by moving.
+
+    Labels start as the artists' own ids. An artist wants the label with the greatest total
+    edge weight among its neighbours, ties to the smallest, if that weight exceeds the one of
+    its present label. In each round half of the artists move. If that does not add to the total
+    weight inside communities, it is undone, and only artists move whose hash for the round is
+    smaller than those of all neighbours who want to move, which always adds to it. The total
+    is bounded, so the loop ends.
     """
     adj = _cut(both_directions(edges, keys=()).select("id", "other", "weight"))
     labels = _cut(adj.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(rounds):
+    inside, wishes, settled = -1, None, labels
+    for turn in count():
         votes = (
             adj.join(labels.withColumnRenamed("id", "other"), "other")
             .groupBy("id", "label")
             .agg(F.sum("weight").alias("w"))
         )
-        best = votes.groupBy("id").agg(F.min_by("label", F.struct((-F.col("w")).alias("nw"), F.col("label"))).alias("best"))
-        updated = _cut(
-            labels.join(best, "id").select("id", F.col("best").alias("label"), (F.col("best") != F.col("label")).alias("changed"))
+        weighed = votes.join(labels.withColumnRenamed("label", "own"), "id").groupBy("id").agg(
+            F.min_by("label", F.struct((-F.col("w")).alias("nw"), F.col("label"))).alias("best"),
+            F.max("w").alias("most"),
+            F.coalesce(F.max(F.when(F.col("label") == F.col("own"), F.col("w"))), F.lit(0)).alias("held"),
         )
-        labels = updated.select("id", "label")
-        if updated.filter("changed").limit(1).count() == 0:
-            break
+        weighed = _cut(weighed)
+        total, wanting = weighed.agg(F.coalesce(F.sum("held"), F.lit(0)), F.count_if(F.col("most") > F.col("held"))).first()
+        if total > inside:
+            if not wanting:
+                break
+            inside, settled, wishes = total, labels, weighed.filter("most > held").select("id", "best")
+            moves = wishes.filter(F.xxhash64("id", F.lit(turn)) % 2 == 0)
+        else:
+            ordered = wishes.withColumn("order", F.struct(F.xxhash64("id", F.lit(turn)).alias("hash"), F.col("id")))
+            rivals = ordered.select(F.col("id").alias("other"), F.col("order").alias("rival"))
+            first = adj.join(rivals, "other").groupBy("id").agg(F.min("rival").alias("rival"))
+            moves = ordered.join(first, "id", "left").filter("rival IS NULL OR order <= rival").select("id", "best")
+        labels = _cut(settled.join(moves, "id", "left").select("id", F.coalesce("best", "label").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("artist_id"), F.col("label").alias("community"), F.col("size").cast("long")

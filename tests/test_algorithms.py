@@ -135,6 +135,20 @@ def test_label_propagation_keeps_components_apart(spark):
             assert comps[a][0] == comps[b][0]
 
 
+def test_label_propagation_ends_with_nobody_better_off_elsewhere(spark):
+    # Made-up graph: the small one above and a chain whose links grow heavier.
+    edges = EDGES + [(f"p{i}", f"p{i + 1}", i + 1) for i in range(5)]
+    found = algo.label_propagation(spark.createDataFrame(edges, "a string, b string, weight long"))
+    label = {r.artist_id: r.community for r in found.collect()}
+    for artist in label:
+        weights = {label[artist]: 0}
+        for a, b, w in edges:
+            if artist in (a, b):
+                other = label[b if artist == a else a]
+                weights[other] = weights.get(other, 0) + w
+        assert weights[label[artist]] == max(weights.values())
+
+
 @pytest.fixture(scope="module")
 def sf001_edges(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
