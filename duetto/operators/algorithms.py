@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetto.operators.graph import both_directions
-from duetto.session import checkpoint_root
+from duetto.session import checkpoint_root, work_folder
 
 DAMPING = 0.85
 
@@ -34,6 +34,17 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Like _cut, but through a new Parquet table, whose size Spark reads from its files.
+
+    A checkpoint keeps the size estimated for its plan. Where rounds join earlier rounds, the
+    digits of that estimate double each time, until planning takes longer than the work.
+    """
+    path = f"{work_folder(df.sparkSession, 'rounds')}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def link_components(links: DataFrame) -> DataFrame:
     """(node, component) of an undirected link table (a, b); component = the smallest connected node.
 
@@ -191,7 +202,7 @@ def label_propagation(edges: DataFrame) -> DataFrame:
             F.max("w").alias("most"),
             F.coalesce(F.max(F.when(F.col("label") == F.col("own"), F.col("w"))), F.lit(0)).alias("held"),
         )
-        weighed = _cut(weighed)
+        weighed = _stored(weighed)
         total, wanting = weighed.agg(F.coalesce(F.sum("held"), F.lit(0)), F.count_if(F.col("most") > F.col("held"))).first()
         if total > inside:
             if not wanting:
@@ -203,7 +214,7 @@ def label_propagation(edges: DataFrame) -> DataFrame:
             rivals = ordered.select(F.col("id").alias("other"), F.col("order").alias("rival"))
             first = adj.join(rivals, "other").groupBy("id").agg(F.min("rival").alias("rival"))
             moves = ordered.join(first, "id", "left").filter("rival IS NULL OR order <= rival").select("id", "best")
-        labels = _cut(settled.join(moves, "id", "left").select("id", F.coalesce("best", "label").alias("label")))
+        labels = _stored(settled.join(moves, "id", "left").select("id", F.coalesce("best", "label").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("artist_id"), F.col("label").alias("community"), F.col("size").cast("long")
