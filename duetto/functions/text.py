@@ -2,13 +2,15 @@
 
 Spark's ``lower`` is a per-character lower-casing, not Unicode case folding (it
 keeps ``ß`` apart from ``ss``), and ``trim`` strips only the space character. The
-two folds below therefore run as Arrow-batched pandas UDFs on Python's
+folds below therefore run as Arrow-batched pandas UDFs on Python's
 ``str.casefold`` and Unicode white space. They are only used on the few columns
 that need loose comparison; every count and join stays on exact strings.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +27,21 @@ def _fold_name(values: pd.Series) -> pd.Series:
     return values.map(lambda s: None if s is None else " ".join(s.casefold().split()), na_action="ignore")
 
 
+def _without_marks(name: str) -> str:
+    letters = unicodedata.normalize("NFD", name.casefold())
+    return " ".join("".join(c for c in letters if unicodedata.category(c)[0] != "M").split())
+
+
+@F.pandas_udf(StringType())
+def _fold_marks(values: pd.Series) -> pd.Series:
+    return values.map(_without_marks, na_action="ignore")
+
+
+def fold_marks(col: Column) -> Column:
+    """fold_name without accents and other marks: canonical decomposition, category M removed."""
+    return _fold_marks(col)
+
+
 def fold_title(col: Column) -> Column:
     """Unicode case folding plus trimming of surrounding white space."""
     return _fold_title(col)

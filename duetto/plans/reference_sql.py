@@ -509,3 +509,137 @@ SELECT e.graph_id, e.idx, e.id, e.name, e.country, e.gender, e.type, e.city, v.c
        coalesce(t.record_list, []) AS record_list, CAST(len(coalesce(t.record_list, [])) AS BIGINT) AS number_releases
 FROM ents e JOIN vec v USING (graph_id, idx) LEFT JOIN titles t USING (graph_id, id)
 """
+
+# Track credits of every stored fetch, of its first 100 releases and of all.
+FETCH_CREDITS_CTE = """
+fetches AS (SELECT DISTINCT fetch_id, graph_id, owner_id, fetched_at, releases FROM catalog_pages),
+f_rel AS (
+  SELECT fetch_id, graph_id, owner_id, fetched_at, unnest(releases) AS r,
+         generate_subscripts(releases, 1) AS place
+  FROM fetches
+),
+f_med AS (SELECT * EXCLUDE (r), r.id AS release_id, r.title AS title, unnest(r.media) AS m FROM f_rel),
+f_trk AS (SELECT * EXCLUDE (m), unnest(m.tracks) AS t FROM f_med),
+f_cr AS (SELECT * EXCLUDE (t), t.title AS song, t.recording AS recording, unnest(t['artist-credit']) AS c FROM f_trk),
+f_credits AS (
+  SELECT * EXCLUDE (c), c.artist.id AS credited_id, c.artist.name AS credited_name
+  FROM f_cr
+  WHERE c.artist.id IS NOT NULL AND c.artist.id <> owner_id AND cardinality(recording) > 0
+),
+latest AS (
+  SELECT fetch_id FROM fetches
+  QUALIFY row_number() OVER (PARTITION BY graph_id, owner_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+"""
+
+NEW_COLLABORATIONS_SQL = _with(ENTITIES_CTE, FETCH_CREDITS_CTE) + """,
+turns AS (
+  SELECT fetch_id, lag(fetch_id) OVER (PARTITION BY graph_id, owner_id ORDER BY fetched_at, fetch_id) AS before FROM fetches
+),
+shown AS (
+  SELECT DISTINCT c.graph_id, c.owner_id, c.fetch_id, c.fetched_at, c.credited_id, c.title
+  FROM f_credits c
+  JOIN ents o ON o.graph_id = c.graph_id AND o.id = c.owner_id
+  JOIN ents d ON d.graph_id = c.graph_id AND d.id = c.credited_id
+  WHERE c.place <= 100
+)
+SELECT s.* FROM shown s JOIN turns t ON t.fetch_id = s.fetch_id
+WHERE t.before IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM shown p
+  WHERE p.fetch_id = t.before AND p.credited_id = s.credited_id AND p.title IS NOT DISTINCT FROM s.title
+)
+"""
+
+MISSING_PAGES_SQL = _with(ENTITIES_CTE) + """,
+artists AS (SELECT id, count(DISTINCT graph_id) AS n_graphs FROM ents GROUP BY id),
+totals AS (
+  SELECT owner_id, arg_max(release_count, (fetched_at, fetch_id)) AS total FROM catalog_pages GROUP BY owner_id
+),
+wanted AS (
+  SELECT a.id, a.n_graphs, t.total, unnest(CASE WHEN t.total IS NULL THEN [0] ELSE range(0, t.total, 100) END) AS at
+  FROM artists a LEFT JOIN totals t ON t.owner_id = a.id
+)
+SELECT w.id AS artist_id, CAST(w.at AS INTEGER) AS page_offset, w.n_graphs FROM wanted w
+WHERE NOT EXISTS (
+  SELECT 1 FROM catalog_pages p
+  WHERE p.owner_id = w.id AND p.page_offset = w.at AND len(p.releases) >= least(100, w.total - w.at)
+)
+"""
+
+NAMESAKE_CORRECTIONS_SQL = _with(ENTITIES_CTE, FETCH_CREDITS_CTE) + """,
+listed AS (
+  SELECT graph_id, seed_pos, unnest(artists) AS h, generate_subscripts(artists, 1) AS place FROM cur_search
+),
+hits AS (
+  SELECT graph_id, seed_pos, h.id AS id, min(place) AS place, arg_min(coalesce(h.name, chr(0)), place) AS name
+  FROM listed WHERE h.id IS NOT NULL GROUP BY ALL
+),
+worked AS (
+  SELECT DISTINCT graph_id, owner_id, credited_id FROM f_credits
+  WHERE place <= 100 AND fetch_id IN (SELECT fetch_id FROM latest)
+),
+supported AS (
+  SELECT h.*, (
+    SELECT count(*) FROM worked w
+    WHERE w.graph_id = h.graph_id AND w.credited_id = h.id AND NOT EXISTS (
+      SELECT 1 FROM hits x WHERE x.graph_id = h.graph_id AND x.seed_pos = h.seed_pos AND x.id = w.owner_id
+    )
+  ) AS support
+  FROM hits h
+),
+best AS (
+  SELECT * FROM supported QUALIFY row_number() OVER (PARTITION BY graph_id, seed_pos ORDER BY support DESC, place) = 1
+),
+taken AS (
+  SELECT * FROM supported QUALIFY row_number() OVER (PARTITION BY graph_id, seed_pos ORDER BY place) = 1
+)
+SELECT b.graph_id, b.seed_pos, f.id AS first_id, f.support AS first_support, b.id AS best_id,
+       nullif(b.name, chr(0)) AS best_name, b.support AS best_support
+FROM best b JOIN taken f USING (graph_id, seed_pos) WHERE b.id <> f.id
+"""
+
+SHARED_SONGS_SQL = _with(ENTITIES_CTE, FETCH_CREDITS_CTE) + """
+SELECT c.graph_id, least(owner_id, credited_id) AS a, greatest(owner_id, credited_id) AS b,
+       recording['id'] AS song_id, min(song) AS title,
+       count(DISTINCT release_id) + max(CAST(release_id IS NULL AS INTEGER)) AS n_releases
+FROM f_credits c
+JOIN ents o ON o.graph_id = c.graph_id AND o.id = c.owner_id
+JOIN ents d ON d.graph_id = c.graph_id AND d.id = c.credited_id
+WHERE fetch_id IN (SELECT fetch_id FROM latest) AND recording['id'] IS NOT NULL
+GROUP BY ALL
+"""
+
+#: Without the name: of several stored names any will do.
+SUGGESTED_MEMBERS_SQL = _with(ENTITIES_CTE, FETCH_CREDITS_CTE) + """,
+by_member AS (
+  SELECT c.graph_id, c.owner_id, c.credited_id,
+         count(DISTINCT title) + max(CAST(title IS NULL AS INTEGER)) AS titles
+  FROM f_credits c JOIN ents o ON o.graph_id = c.graph_id AND o.id = c.owner_id
+  WHERE place <= 100 AND fetch_id IN (SELECT fetch_id FROM latest)
+    AND NOT EXISTS (SELECT 1 FROM ents m WHERE m.graph_id = c.graph_id AND m.id = c.credited_id)
+  GROUP BY ALL
+),
+outside AS (
+  SELECT graph_id, credited_id AS artist_id, count(*) AS n_members, CAST(sum(titles) AS BIGINT) AS n_titles
+  FROM by_member GROUP BY ALL
+)
+SELECT graph_id, row_number() OVER (PARTITION BY graph_id ORDER BY n_members DESC, n_titles DESC, artist_id) AS suggestion_rank,
+       artist_id, n_members, n_titles
+FROM outside QUALIFY suggestion_rank <= 10
+"""
+
+WHOLE_CATALOGUE_EDGES_SQL = _with(ENTITIES_CTE, FETCH_CREDITS_CTE) + """,
+newest AS (
+  SELECT DISTINCT owner_id, fetch_id, r.id AS release_id FROM f_rel
+  QUALIFY rank() OVER (PARTITION BY owner_id, r.id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+links AS (
+  SELECT c.owner_id AS src, c.credited_id AS dst, count(DISTINCT title) + max(CAST(title IS NULL AS INTEGER)) AS n
+  FROM f_credits c JOIN newest w
+    ON w.owner_id = c.owner_id AND w.fetch_id = c.fetch_id AND w.release_id IS NOT DISTINCT FROM c.release_id
+  GROUP BY ALL
+)
+SELECT s.graph_id, least(src, dst) AS a, greatest(src, dst) AS b, CAST(sum(n) AS BIGINT) AS weight
+FROM links JOIN ents s ON s.id = src JOIN ents d ON d.id = dst AND d.graph_id = s.graph_id
+GROUP BY ALL
+"""

@@ -145,6 +145,31 @@ LISTING_RELEASE = _struct(
 
 CATALOG_PAGES_LISTING = _struct(*PAGE_HEADER_FIELDS, ("releases", T.ArrayType(LISTING_RELEASE)))
 
+# The credit path with the titles of tracks and the stored names of credited artists.
+NAMED_CREDIT_PATH_RELEASE = _struct(
+    ("id", STR),
+    ("title", STR),
+    (
+        "media",
+        T.ArrayType(
+            _struct(
+                (
+                    "tracks",
+                    T.ArrayType(
+                        _struct(
+                            ("title", STR),
+                            ("recording", T.MapType(STR, STR)),
+                            ("artist-credit", T.ArrayType(_struct(("artist", _struct(("id", STR), ("name", STR)))))),
+                        )
+                    ),
+                ),
+            )
+        ),
+    ),
+)
+
+CATALOG_PAGES_NAMED_CREDIT_PATH = _struct(*PAGE_HEADER_FIELDS, ("releases", T.ArrayType(NAMED_CREDIT_PATH_RELEASE)))
+
 NETWORK_DOCUMENTS = _struct(
     ("doc_id", LONG),
     ("graph_id", LONG),
@@ -153,6 +178,14 @@ NETWORK_DOCUMENTS = _struct(
     ("body", STR),
 )
 
+# Documents saved from live rosters: graph_id is the roster's.
+ROSTER_DOCUMENTS = _struct(
+    ("doc_id", LONG),
+    ("graph_id", LONG),
+    ("saved_at", TS),
+    ("body", STR),
+)
+
 WEIGHT_MATRICES = _struct(
     ("matrix_id", LONG),
     ("i", INT),
@@ -196,6 +229,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "search_responses": SEARCH_RESPONSES,
     "catalog_pages": CATALOG_PAGES,
     "network_documents": NETWORK_DOCUMENTS,
+    "roster_documents": ROSTER_DOCUMENTS,
     "weight_matrices": WEIGHT_MATRICES,
     "hover_events": HOVER_EVENTS,
     "label_maps": LABEL_MAPS,

@@ -54,6 +54,11 @@ class Tables:
         """Catalogue pages with only the fields the collaboration count reads."""
         return self.read("catalog_pages", schemas.CATALOG_PAGES_CREDIT_PATH)
 
+    @cached_property
+    def catalog_named_credits(self) -> DataFrame:
+        """The credit path with track titles and the stored names of credited artists."""
+        return self.read("catalog_pages", schemas.CATALOG_PAGES_NAMED_CREDIT_PATH)
+
     @cached_property
     def catalog_listing(self) -> DataFrame:
         """Catalogue pages with release ids, titles and media counts only."""
@@ -63,6 +68,10 @@ class Tables:
     def network_documents(self) -> DataFrame:
         return self.read("network_documents")
 
+    @cached_property
+    def roster_documents(self) -> DataFrame:
+        return self.read("roster_documents")
+
     @cached_property
     def weight_matrices(self) -> DataFrame:
         return self.read("weight_matrices")

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from duetto.plans import catalog, entities, graph, layout, network, sketches
+from duetto.plans import catalog, entities, graph, layout, network, rosters, sketches
 from duetto.plans import reference_sql as sql
 
 CASES = {
@@ -57,6 +57,12 @@ CASES = {
     "orient_pairs": (layout.orient_pairs, sql.ORIENT_PAIRS_SQL),
     "rank_chords": (layout.rank_chords, sql.RANK_CHORDS_SQL),
     "collaborations_by_year": (graph.collaborations_by_year, sql.COLLABORATIONS_BY_YEAR_SQL),
+    "new_collaborations": (rosters.new_collaborations, sql.NEW_COLLABORATIONS_SQL),
+    "plan_catalogue_requests": (rosters.plan_catalogue_requests, sql.MISSING_PAGES_SQL),
+    "homonym_corrections": (rosters.homonym_corrections, sql.NAMESAKE_CORRECTIONS_SQL),
+    "shared_songs": (rosters.shared_songs, sql.SHARED_SONGS_SQL),
+    "suggest_roster_members": (lambda *a: rosters.suggest_roster_members(*a).drop("name"), sql.SUGGESTED_MEMBERS_SQL),
+    "whole_catalogue_edges": (rosters.whole_catalogue_edges, sql.WHOLE_CATALOGUE_EDGES_SQL),
 }
 
 
