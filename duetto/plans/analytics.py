@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duetto.operators import algorithms as algo
+from duetto.operators.communities import modularity_communities
 from duetto.plans import base
 from duetto.sources.tables import Tables
 
@@ -36,5 +37,5 @@ def k_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def community_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Communities of the whole catalogue graph by weighted label propagation."""
-    return algo.label_propagation(base.global_edges(Tables(spark, folder)))
+    """Communities of closely collaborating artists in the whole catalogue graph, by modularity."""
+    return modularity_communities(base.global_edges(Tables(spark, folder)))

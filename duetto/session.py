@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,3 +65,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write df as Parquet under the session's shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, but keeps the columns compressed and readable one
+    by one, and Spark plans with the size of the files. The folder is new for every call.
+    """
+    path = f"{work_folder(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

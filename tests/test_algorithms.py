@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections import deque
+import random
+from collections import Counter, deque
 
 import numpy as np
 import pytest
 
 from duetto.operators import algorithms as algo
 from duetto.operators import graph
+from duetto.operators.communities import modularity_communities
 from duetto.plans import analytics, base
 from duetto.sources.tables import Tables
 
@@ -127,26 +129,42 @@ def test_pagerank_is_the_fixed_point(spark):
     assert sum(rank.values()) == pytest.approx(1.0)
 
 
-def test_label_propagation_keeps_components_apart(spark):
-    communities = {r.artist_id: r.community for r in algo.label_propagation(_edges(spark)).collect()}
+def _modularity(edges, community):
+    total, inside, strength = 0, 0, {}
+    for a, b, w in edges:
+        total += 2 * w
+        inside += 2 * w * (community[a] == community[b])
+        for end in (a, b):
+            strength[community[end]] = strength.get(community[end], 0) + w
+    return inside / total - sum((s / total) ** 2 for s in strength.values())
+
+
+def test_communities_keep_components_apart(spark):
+    found = modularity_communities(_edges(spark)).collect()
+    communities = {r.artist_id: r.community for r in found}
     comps = _components(EDGES)
     for a, b in itertools.combinations(communities, 2):
         if communities[a] == communities[b]:
             assert comps[a][0] == comps[b][0]
+    sizes = Counter(communities.values())
+    assert all(r.size == sizes[r.community] for r in found) and communities.keys() == comps.keys()
+
+
+def test_planted_communities_are_found_in_a_connected_graph(spark):
+    """Made-up groups of ten whose members work together; each group has one link to the next."""
+    rng = random.Random(1)
+    groups = [[f"{g}-{i}" for i in range(10)] for g in range(4)]
+    edges = [(a, b, rng.randint(1, 3)) for group in groups for a, b in itertools.combinations(group, 2) if rng.random() < 0.8]
+    edges += [(groups[g][0], groups[(g + 1) % 4][1], 2) for g in range(4)]
+    found = modularity_communities(spark.createDataFrame(edges, "a string, b string, weight long")).collect()
+    members = {}
+    for r in found:
+        members.setdefault(r.community, set()).add(r.artist_id)
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, groups))
 
 
-def test_label_propagation_ends_with_nobody_better_off_elsewhere(spark):
-    # Made-up graph: the small one above and a chain whose links grow heavier.
-    edges = EDGES + [(f"p{i}", f"p{i + 1}", i + 1) for i in range(5)]
-    found = algo.label_propagation(spark.createDataFrame(edges, "a string, b string, weight long"))
-    label = {r.artist_id: r.community for r in found.collect()}
-    for artist in label:
-        weights = {label[artist]: 0}
-        for a, b, w in edges:
-            if artist in (a, b):
-                other = label[b if artist == a else a]
-                weights[other] = weights.get(other, 0) + w
-        assert weights[label[artist]] == max(weights.values())
+def test_no_links_have_no_communities(spark):
+    assert modularity_communities(_edges(spark).limit(0)).collect() == []
 
 
 @pytest.fixture(scope="module")
@@ -161,6 +179,14 @@ def test_components_on_sample_tables(spark, sf001_edges):
     assert got == _components(edges)
 
 
+def test_communities_of_sample_tables(spark, sf001_edges):
+    """Several communities, with more weight inside than one community or the artists alone have."""
+    folder, edges = sf001_edges
+    community = {r.artist_id: r.community for r in analytics.community_labels(spark, folder).collect()}
+    assert community.keys() == _adj(edges).keys() and len(set(community.values())) > 1
+    assert _modularity(edges, community) > 0.05
+
+
 def test_separation_on_sample_tables(spark, sf001_edges):
     folder, edges = sf001_edges
     pages = Tables(spark, folder).catalog_pages.groupBy("owner_id").count().collect()
