@@ -108,9 +108,9 @@ def drop_self_pairs(credits: DataFrame) -> DataFrame:
 def restrict_to_roster(credits: DataFrame, entities: DataFrame) -> DataFrame:
     """Credits whose owner and credited artist are both entities of the same roster."""
     ids = entities.select("graph_id", "id")
-    return credits.join(
-        ids.withColumnRenamed("id", "owner_id"), ["graph_id", "owner_id"], "left_semi"
-    ).join(ids.withColumnRenamed("id", "credited_id"), ["graph_id", "credited_id"], "left_semi")
+    owned = credits.join(ids.withColumnRenamed("id", "owner_id"), ["graph_id", "owner_id"], "left_semi")
+    both = owned.join(ids.withColumnRenamed("id", "credited_id"), ["graph_id", "credited_id"], "left_semi")
+    return both.select(*credits.columns)
 
 
 def page_titles(limit: int | None = PAGE_SIZE):

@@ -19,7 +19,6 @@ from duetto.operators.catalog import (
     PAGE_SIZE,
     cap_page,
     drop_self_pairs,
-    explode_releases,
     flatten_credits,
     require_recording,
 )
@@ -38,12 +37,6 @@ def count_collaborations(credits: DataFrame, keys: Sequence[str] = ("graph_id",)
     )
 
 
-def qualifying_credits(catalogs: DataFrame, keys: Sequence[str] = ("graph_id", "owner_id")) -> DataFrame:
-    """Credits that can form a link: capped page, recorded track, another artist's id."""
-    releases = explode_releases(cap_page(catalogs), keys)
-    return drop_self_pairs(require_recording(flatten_credits(releases, keys)))
-
-
 PAIR = "struct<credited_id:string,title:string>"
 
 
@@ -109,7 +102,7 @@ def roster_directed(pages: DataFrame, entities: DataFrame) -> DataFrame:
 
 def release_year(date):
     """The year of a release date written YYYY-MM-DD or YYYY; null otherwise."""
-    return F.when(date.rlike("^[0-9]{4}"), F.substring(date, 1, 4).cast("int"))
+    return F.when(date.rlike(r"^[0-9]{4}(-[0-9]{2}-[0-9]{2})?\z"), F.substring(date, 1, 4).cast("int"))
 
 
 def roster_directed_by_year(pages: DataFrame, entities: DataFrame) -> DataFrame:

@@ -451,7 +451,7 @@ rel AS (
 ),
 med AS (
   SELECT graph_id, owner_id, r.title AS title,
-         CASE WHEN regexp_matches(r.date, '^[0-9]{4}') THEN CAST(substr(r.date, 1, 4) AS INTEGER) END AS year,
+         CASE WHEN regexp_matches(r.date, '^[0-9]{4}(-[0-9]{2}-[0-9]{2})?$') THEN CAST(substr(r.date, 1, 4) AS INTEGER) END AS year,
          unnest(r.media) AS m
   FROM rel WHERE release_pos < 100
 ),
