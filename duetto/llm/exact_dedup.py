@@ -7,8 +7,9 @@ meet in an ended group only if every byte agreed, so no digest decides equality.
 
 Scale: a round counts (group, digit) with map-side combining, so a text with a
 billion copies is one row per task, and joins the counts back to the documents,
-where adaptive execution splits the partitions of large groups. Only documents
-that still share a prefix with another one carry their text into the next round.
+where adaptive execution splits the partitions of large groups. A filter of fixed size
+keeps most documents whose prefix is their own out of that join, so their texts are never
+shuffled; only documents that still share a prefix carry their text into the next round.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duetto.llm.key_filter import key_filter
 from duetto.llm.store import saved
 
 FIRST_DIGIT_BYTES = 64
@@ -57,17 +59,13 @@ def _split(rows: DataFrame, width: int, depth: int) -> DataFrame:
     rows = rows.withColumn("digit", F.substring("rest", 1, width))
     shared = rows.groupBy("grp", "digit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = saved(shared.withColumn("next", F.monotonically_increasing_id()), "radix-groups")
+    may_share = key_filter(shared, "grp", "digit")("grp", "digit")
+    alone = rows.filter(~may_share).select("doc_id", "length", "text_sha256", F.lit(None).cast("long").alias("next"))
+    joined = rows.filter(may_share).join(shared, ["grp", "digit"], "left")
     goes_on = F.col("next").isNotNull() & (F.length("rest") > width)
-    split = rows.join(shared, ["grp", "digit"], "left").select(
-        "doc_id",
-        "length",
-        "text_sha256",
-        "next",
-        F.lit(depth).alias("depth"),
-        F.monotonically_increasing_id().alias("seq"),
-        F.when(goes_on, F.expr(f"substring(rest, {width + 1})")).alias("rest"),
-    )
-    return saved(split, "radix-rows")
+    rest = F.when(goes_on, F.expr(f"substring(rest, {width + 1})")).alias("rest")
+    split = joined.select("doc_id", "length", "text_sha256", "next", rest).unionByName(alone, allowMissingColumns=True)
+    return saved(split.withColumn("depth", F.lit(depth)).withColumn("seq", F.monotonically_increasing_id()), "radix-rows")
 
 
 def _choose(rows: DataFrame) -> DataFrame:
