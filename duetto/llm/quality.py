@@ -6,8 +6,8 @@ text. In every round each view labels the unlabelled documents it is sure of, an
 other view learns from those labels as well. At the end both are calibrated on labelled
 rows that neither saw, and combined.
 
-Only a bounded sample of rows is learned from (see SAMPLE_ROWS); every document is scored,
-by a column expression that never moves its text.
+Only bounded samples of rows are learned from (see SAMPLE_ROWS). Every document is scored in
+every round, by a column expression that never moves its text.
 """
 
 from __future__ import annotations
@@ -16,16 +16,16 @@ import zlib
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
 from duetto.llm.arrays import IS_SPACE, gram_counts, text_slices
+from duetto.llm.store import saved
 
-#: Most labelled rows, and most unlabelled ones, that the models are fitted on.
+#: Most labelled rows that the models are fitted on, and most that one view teaches the other in a round.
 SAMPLE_ROWS = 6000
 ROUNDS = 3
 #: A view labels a document for the other one if its calibrated probability is this clear.
@@ -33,11 +33,13 @@ SURE = 0.98
 THRESHOLD = 0.5
 GRAM_BITS = 10
 META_BITS = 6
+#: Columns of the text view and of the metadata view.
+WIDTHS = ((1 << GRAM_BITS) + 7, 2 * (1 << META_BITS) + 2)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """The text view: per text, trigram shares and the shares of kinds of characters."""
-    parts = [np.zeros((0, (1 << GRAM_BITS) + 7), dtype=np.float32)]
+    parts = [np.zeros((0, WIDTHS[0]), dtype=np.float32)]
     for part in text_slices(texts, max_rows=2048):
         data, sizes = part.data, np.maximum(np.diff(part.offsets), 1).astype(np.float32)
         upper = (data >= 65) & (data <= 90)
@@ -55,7 +57,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 def meta_features(source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> np.ndarray:
     """The metadata view: hashed source and language, and the stated length (0 if unknown)."""
-    out = np.zeros((len(source), 2 * (1 << META_BITS) + 2), dtype=np.float32)
+    out = np.zeros((len(source), WIDTHS[1]), dtype=np.float32)
     for at, column in enumerate((source, lang)):
         coded = column.dictionary_encode()
         names = [zlib.crc32(repr(x).encode()) % (1 << META_BITS) for x in coded.dictionary.to_pylist()]
@@ -81,7 +83,8 @@ class Linear(NamedTuple):
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> Linear:
     """Logistic regression on standardised columns by accelerated gradient steps."""
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-4
-    z = ((x - mean) / spread).astype(np.float32)
+    z = x - mean
+    z /= spread
     power = np.ones(z.shape[1], dtype=np.float32)
     for _ in range(15):
         power = z.T @ (z @ power)
@@ -116,56 +119,78 @@ class CoTrained(NamedTuple):
         return sigmoid(self.combine.odds(np.clip(odds, -20, 20)))
 
 
-def co_train(text_x: np.ndarray, meta_x: np.ndarray, label: np.ndarray, rounds: int = ROUNDS) -> CoTrained:
-    """Fit on rows whose label is 0, 1 or NaN (unlabelled); every fifth labelled row only calibrates."""
-    labelled = np.flatnonzero(~np.isnan(label))
-    unlabelled = np.flatnonzero(np.isnan(label))
-    held = labelled[::5]
-    taught = np.setdiff1d(labelled, held)
-    if len(np.unique(label[taught])) < 2:
-        only = float(np.mean(label[labelled])) if len(labelled) else 1.0
-        flat = [Linear(np.zeros(x.shape[1], dtype=np.float32), 0.0) for x in (text_x, meta_x)]
-        return CoTrained(*flat, Linear(np.zeros(2, dtype=np.float32), 20.0 if only >= 0.5 else -20.0))
-    views = (text_x, meta_x)
-    lessons = [(taught, label[taught])] * 2
-    for turn in range(rounds + 1):
-        models = [fit_logistic(x[rows], y) for x, (rows, y) in zip(views, lessons)]
-        if turn == rounds or not len(unlabelled):
-            break
-        for own, other in ((0, 1), (1, 0)):
-            odds = models[own].odds(views[own])
-            scale = fit_logistic(np.clip(odds[held, None], -20, 20), label[held])
-            sure = sigmoid(scale.odds(np.clip(odds[unlabelled, None], -20, 20)))
-            picked = (sure >= SURE) | (sure <= 1 - SURE)
-            rows = np.concatenate([taught, unlabelled[picked]])
-            lessons[other] = (rows, np.concatenate([label[taught], (sure[picked] >= 0.5).astype(float)]))
-    odds = np.stack([m.odds(x[held]) for m, x in zip(models, views)], axis=1)
-    return CoTrained(*models, fit_logistic(np.clip(odds, -20, 20), label[held]))
-
-
-def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> CoTrained:
-    """Fit the classifier on at most sample_rows labelled and as many other documents.
+class Lessons(NamedTuple):
+    """Rows that a view learns from, with their labels."""
+
+    x: np.ndarray
+    y: np.ndarray
+
+
+def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, rounds: int = ROUNDS) -> CoTrained:
+    """Fit the classifier on at most sample_rows labelled documents, co-training over all others.
 
     docs has doc_id, text, source, lang and n_chars; labels has doc_id and quality (0 or 1;
-    null says nothing, and of several labels the mean counts). The sample is the documents
-    with the smallest id hashes, so reruns learn the same.
+    null says nothing, and of several labels the mean counts). In every round both views
+    score all documents outside the labelled sample; at most sample_rows of those that one
+    view is sure of teach the other. Samples are the smallest id hashes, so reruns learn the
+    same. Every fifth labelled row only calibrates.
     """
     key = F.xxhash64("doc_id")
     marked = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id")
-    marked = marked.agg(F.avg("quality").alias("label")).orderBy(key).limit(sample_rows)
-    others = docs.select("doc_id").filter("doc_id is not null").orderBy(key).limit(sample_rows)
-    others = others.distinct().join(marked, "doc_id", "left_anti").withColumn("label", F.lit(None).cast("double"))
-    columns = ["doc_id", "text", "source", "lang", "n_chars"]
-    picked = docs.select(*columns).join(F.broadcast(marked.unionByName(others)), "doc_id")
-    picked = picked.select(
-        "doc_id", "label", _text_row("text").alias("text_x"), _meta_row("source", "lang", "n_chars").alias("meta_x")
-    )
-    rows = picked.orderBy(F.xxhash64("doc_id"), "text_x").limit(2 * sample_rows).toPandas()
-    return co_train(_matrix(rows["text_x"]), _matrix(rows["meta_x"]), np.round(rows["label"].to_numpy(dtype=float)))
-
-
-def _matrix(rows: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(rows), dtype=np.float32).reshape(len(rows), -1 if len(rows) else 1)
+    marked = saved(marked.agg(F.avg("quality").alias("label")).orderBy(key).limit(sample_rows), "quality-labels")
+    views = [_lessons(docs, marked, row, sample_rows) for row in (_text_row("text"), _meta_row("source", "lang", "n_chars"))]
+    label = np.round(views[0].y)
+    held = np.arange(len(label)) % 5 == 0
+    if len(np.unique(label[~held])) < 2:
+        flat = [Linear(np.zeros(width, dtype=np.float32), 0.0) for width in WIDTHS]
+        only = float(label.mean()) if len(label) else 1.0
+        return CoTrained(*flat, Linear(np.zeros(2, dtype=np.float32), 20.0 if only >= 0.5 else -20.0))
+
+    others = docs.join(F.broadcast(marked.select("doc_id")), "doc_id", "left_anti")
+    taught = [Lessons(view.x[:0], view.y[:0]) for view in views]
+    for turn in range(rounds + 1):
+        lessons = [[Lessons(view.x[~held], label[~held]), *([more] if len(more.y) else [])] for view, more in zip(views, taught)]
+        models = [fit_logistic(*map(np.concatenate, zip(*parts))) for parts in lessons]
+        odds = np.clip(np.stack([model.odds(view.x[held]) for model, view in zip(models, views)], axis=1), -20, 20)
+        if turn < rounds:
+            scales = [fit_logistic(odds[:, [at]], label[held]) for at in range(2)]
+            taught = _taught_by_the_other(others, models, scales, sample_rows)
+    return CoTrained(*models, fit_logistic(odds, label[held]))
+
+
+def _lessons(docs: DataFrame, labels: DataFrame, row: Column, most: int) -> Lessons:
+    """One view's rows for the labelled documents (doc_id, label), in an order that every run and view repeats."""
+    key = F.xxhash64("doc_id", "text", "source", "lang", "n_chars")
+    picked = docs.join(F.broadcast(labels), "doc_id").select("label", row.alias("x"), key.alias("key"))
+    rows = picked.orderBy("key").limit(most).toArrow()
+    x = np.frombuffer(b"".join(rows["x"].to_pylist()), dtype=np.float32)
+    return Lessons(x.reshape(len(rows), -1 if len(rows) else 1), rows["label"].to_numpy().astype(float))
+
+
+def _taught_by_the_other(others: DataFrame, models: list[Linear], scales: list[Linear], most: int) -> list[Lessons]:
+    """For each view, documents that the other one is sure of, labelled by it."""
+    chances = _chances(models, scales)
+    sure = (F.col("chance") >= SURE) | (F.col("chance") <= 1 - SURE)
+    scored = saved(others.filter("doc_id is not null").select("doc_id", F.posexplode(chances).alias("view", "chance")).filter(sure), "quality-scores")
+    lessons = []
+    for teacher, row in ((1, _text_row("text")), (0, _meta_row("source", "lang", "n_chars"))):
+        picked = scored.filter(F.col("view") == teacher).groupBy("doc_id").agg(F.avg("chance").alias("chance"))
+        picked = picked.orderBy(F.xxhash64("doc_id")).limit(most)
+        lessons.append(_lessons(others, picked.select("doc_id", (F.col("chance") >= 0.5).cast("double").alias("label")), row, most))
+    return lessons
+
+
+def _chances(models: list[Linear], scales: list[Linear]) -> Column:
+    """What each view by itself makes of a document: the calibrated probabilities of text and metadata."""
+
+    @arrow_udf(ArrayType(DoubleType()))
+    def chances(texts: pa.Array, source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> pa.Array:
+        text_odds = [np.zeros(0)] + [models[0].odds(text_features(texts[at : at + 512])) for at in range(0, len(texts), 512)]
+        both = np.concatenate(text_odds), models[1].odds(meta_features(source, lang, n_chars))
+        found = [sigmoid(scale.odds(np.clip(odds, -20, 20)[:, None])) for scale, odds in zip(scales, both)]
+        return pa.FixedSizeListArray.from_arrays(pa.array(np.stack(found, axis=1).ravel(), pa.float64()), 2).cast(pa.list_(pa.float64()))
+
+    return chances("text", "source", "lang", "n_chars")
 
 
 @arrow_udf(BinaryType())

@@ -227,6 +227,26 @@ def test_quality_agrees_with_labels(spark, docs, empty, sf001):
     assert quality.drop_low_quality(empty, nothing).count() == 0
 
 
+def test_one_view_of_quality_teaches_the_other(spark):
+    """Made-up documents: no labelled one has a source, so only the text view can teach what the sources are worth."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(1500):
+        good = i % 2
+        text = " ".join(rng.choices(["garden", "river", "letter", "winter"] if good else ["$$$", "xx99", "!!!", "0000"], k=30))
+        source = None if i < 300 else "library" if good else "market"
+        rows.append((i, text, source, "en", 150))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long").repartition(4)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    model = quality.train_quality(docs, labels)
+    sources = pa.array(["library", "market"])
+    good, bad = model.meta.odds(quality.meta_features(sources, pa.array(["en", "en"]), pa.array([150, 150])))
+    assert good > 1 and bad < -1
+    alone = quality.train_quality(docs, labels, rounds=0).meta
+    good, bad = alone.odds(quality.meta_features(sources, pa.array(["en", "en"]), pa.array([150, 150])))
+    assert abs(good - bad) < 0.1
+
+
 def test_near_duplicates_with_a_common_passage(spark):
     """Many texts that share most of one passage: some edited enough to be unlinked, some pairs of them linked."""
     rng = random.Random(8)
