@@ -301,9 +301,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of docs (doc_id, text and any other columns) that name their component.
+    """The rows of docs (doc_id, text and any other columns) without near copies of others.
 
-    Rows without an id all stay, as no other row can stand for them by name.
+    Of every component the row with the smallest id stays, null first. Rows are told apart by
+    id and text: different texts under one id are judged each for itself, and rows equal in
+    both stay or go together.
     """
-    dropped = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    groups = near_duplicates(docs.select(row.alias("row"), "text"), "row")
+    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_row"))
+    return docs.join(dropped, row == F.col("dropped_row"), "left_anti")

@@ -269,3 +269,15 @@ def test_near_duplicates_with_a_common_passage(spark):
     found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(rows).collect()}
     assert found == dict(enumerate(component))
     assert 10 < len(set(component)) < 90
+
+
+def test_near_copies_go_by_row_not_by_id(spark):
+    """Made-up texts: an id with a near copy and a text of its own, and one with two near copies."""
+    words = [f"w{i}" for i in range(100)]
+    near = [" ".join([*words, end]) for end in ("a", "b", "c", "d")]
+    rows = [(1, near[0]), (2, near[1]), (2, "a text of its own"), (3, near[2]), (3, near[3]), (None, None), (None, ""), (4, "short")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, dropped string")
+    kept = near_dedup.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    want = [(1, near[0]), (2, "a text of its own"), (4, "short"), (None, ""), (None, None)]
+    assert _counted(kept, "doc_id", "text") == Counter(want)
