@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetto.llm.key_filter import key_filter
+from duetto.llm.key_filter import key_map, split_by_key
 from duetto.llm.store import saved
 
 FIRST_DIGIT_BYTES = 64
@@ -59,9 +59,9 @@ def _split(rows: DataFrame, width: int, depth: int) -> DataFrame:
     rows = rows.withColumn("digit", F.substring("rest", 1, width))
     shared = rows.groupBy("grp", "digit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = saved(shared.withColumn("next", F.monotonically_increasing_id()), "radix-groups")
-    may_share = key_filter(shared, "grp", "digit")("grp", "digit")
-    alone = rows.filter(~may_share).select("doc_id", "length", "text_sha256", F.lit(None).cast("long").alias("next"))
-    joined = rows.filter(may_share).join(shared, ["grp", "digit"], "left")
+    may_share, alone = split_by_key(rows, key_map(shared, "grp", "digit"), "grp", "digit")
+    alone = alone.select("doc_id", "length", "text_sha256", F.lit(None).cast("long").alias("next"))
+    joined = may_share.join(shared, ["grp", "digit"], "left")
     goes_on = F.col("next").isNotNull() & (F.length("rest") > width)
     rest = F.when(goes_on, F.expr(f"substring(rest, {width + 1})")).alias("rest")
     split = joined.select("doc_id", "length", "text_sha256", "next", rest).unionByName(alone, allowMissingColumns=True)

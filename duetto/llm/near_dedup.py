@@ -31,7 +31,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BooleanType
 
 from duetto.llm.arrays import mix, run_hashes, small_batches, text_slices, word_bounds, word_hashes
-from duetto.llm.key_filter import key_filter
+from duetto.llm.key_filter import key_map, split_by_key
 from duetto.llm.store import saved
 from duetto.operators.algorithms import link_components
 
@@ -268,8 +268,8 @@ def _rarest_shingles(members: DataFrame, classes: DataFrame, given: DataFrame) -
 def _sets_of(wanted: DataFrame, classes: DataFrame, given: DataFrame) -> DataFrame:
     """(cls, shingles) of the wanted classes, made anew from one text of each."""
     wanted = saved(classes.join(wanted, "cls", "left_semi").select("cls", F.col("doc_id").alias("wanted_id")), "near-wanted")
-    may_be_wanted = key_filter(wanted, "wanted_id")("doc_id")
-    texts = given.filter(may_be_wanted).join(wanted.select("wanted_id"), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    may_be_wanted, _ = split_by_key(given, key_map(wanted, "wanted_id"), "doc_id")
+    texts = may_be_wanted.join(wanted.select("wanted_id"), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
     sets = texts.select("text").mapInArrow(_sets, "cls bigint, shingles binary")
     return saved(sets.join(wanted, "cls", "left_semi").dropDuplicates(["cls"]), "near-sets")
 
