@@ -29,6 +29,7 @@ from duetto import schemas
 from duetto.operators import entities as ent
 from duetto.operators import graph
 from duetto.operators.current import latest_per_key, usable_searches
+from duetto.sources.landed import landed_files, landed_rows, remember_files
 from duetto.sources.store import SnapshotStore, hash_part, parts_of
 
 SEARCH_STATE = T.StructType(
@@ -138,8 +139,20 @@ class EdgeRefresher:
         schema = {"searches": SEARCH_STATE, "heads": HEAD_STATE, "credits": CREDIT_STATE, "edges": EDGE_STATE}[name]
         return self.store.read(name, schema, record, parts)
 
-    def apply(self, searches_new: DataFrame, pages_new: DataFrame, extra: dict | None = None) -> dict:
-        """Merge new rows, recompute touched rosters, and commit one progress record."""
+    def apply_landed(self, searches: DataFrame, pages: DataFrame) -> dict:
+        """Apply the rows of those input files that no earlier run took; without any, commit nothing."""
+        last = self.store.last_commit()
+        files = landed_files(self.store, last, searches, pages)
+        rows = landed_rows(files, last, searches, pages)
+        return last if rows is None else self.apply(*rows, files=files)
+
+    def apply(
+        self, searches_new: DataFrame, pages_new: DataFrame, extra: dict | None = None, files: DataFrame | None = None
+    ) -> dict:
+        """Merge new rows, recompute touched rosters, and commit one progress record.
+
+        ``files`` are the input files that hold the rows, if later runs are to skip them.
+        """
         last = self.store.last_commit()
         run = last["run"] + 1
         tables = dict(last.get("tables", {}))
@@ -164,6 +177,8 @@ class EdgeRefresher:
         recomputed = edges_from_state(searches, heads.join(touched, "graph_id", "left_semi"), credits)
         kept = self.state("edges", last, parts).join(touched, "graph_id", "left_anti")
         replace("edges", kept.unionByName(recomputed))
+        if files is not None:
+            tables["files"] = remember_files(self.store, files, run, last)
 
         record = {**written, **(extra or {})}
         self.store.commit(record)

@@ -1,10 +1,10 @@
 """Resumable ingestion: upsert the current search per seed and fetch per roster and owner.
 
-Each run takes all rows it is given, quarantines unusable ones, merges the rest into
-the stored current table by (time, id), and commits the parts it changed. The result does not
-depend on the order in which rows landed or on how they were split between runs.
-Re-running on the same input changes nothing, and a stopped run is redone from
-the last commit without losing or duplicating rows.
+Each run reads the input files that no earlier run took, quarantines unusable rows, merges
+the rest into the stored current table by (time, id), and commits the parts it changed
+together with the list of files taken. The result does not depend on the order in which rows
+landed or on how they were split between runs. Re-running on the same input writes nothing,
+and a stopped run is redone from the last commit without losing or duplicating rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from duetto.operators.current import latest_per_key
 from duetto.plans.incremental import EDGE_STATE, EdgeRefresher
 from duetto.session import work_folder
+from duetto.sources.landed import landed_files, landed_rows, remember_files
 from duetto.sources.store import SnapshotStore, hash_part, parts_of
 from duetto.sources.tables import Tables
 
@@ -76,6 +77,11 @@ def _upsert(
 ) -> DataFrame:
     store = SnapshotStore(spark, root)
     last = store.last_commit()
+    files = landed_files(store, last, rows)
+    landed = landed_rows(files, last, rows)
+    if landed is None:
+        return store.read("current", current_schema, last)
+    rows = landed[0]
     usable, rejected = split(rows)
     run = last["run"] + 1
     part = hash_part("graph_id")
@@ -84,6 +90,7 @@ def _upsert(
     quarantine = store.read("quarantine", quarantine_schema, last, parts).unionByName(rejected)
     merged = {"current": current, "quarantine": quarantine.dropDuplicates([quarantine_key])}
     tables = {name: store.replace_parts(name, df, part, parts, run, last) for name, df in merged.items()}
+    tables["files"] = remember_files(store, files, run, last)
     record = {"run": run, "tables": tables}
     store.commit(record)
     return store.read("current", current_schema, record)
@@ -195,7 +202,8 @@ def refresh_edges(spark: SparkSession, searches: DataFrame, pages: DataFrame, ro
 
 
 def refresh_collaboration_edges(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Bring the stored edges table under ``store`` up to date with the input tables."""
+    """Bring the stored edges table under ``store`` up to date with input files that landed since the last run."""
     t = Tables(spark, folder)
-    root = store or work_folder(spark, "edge-refresh")
-    return refresh_edges(spark, t.search_responses, t.catalog_credit_path, root).select(*EDGE_STATE.fieldNames())
+    refresher = EdgeRefresher(spark, store or work_folder(spark, "edge-refresh"))
+    record = refresher.apply_landed(t.search_responses, t.catalog_credit_path)
+    return refresher.state("edges", record).select(*EDGE_STATE.fieldNames())

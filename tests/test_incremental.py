@@ -13,6 +13,7 @@ from compare import spark_rows
 from duetto import schemas
 from duetto.plans import base, graph, ingest
 from duetto.plans.incremental import EdgeRefresher
+from duetto.sources.store import SnapshotStore
 from duetto.sources.tables import Tables
 from duetto.streaming import edges as edge_streams
 from duetto.streaming import hovers as hover_streams
@@ -65,6 +66,42 @@ def test_refresh_leaves_other_parts_in_place(spark, sf0001):
     assert spark_rows(refresher.state("edges")) == spark_rows(refresher.state("edges", first))
 
 
+def _changed_parts(before, after):
+    return {
+        name: {p for p in versions if before["tables"][name].get(p) != versions[p]} for name, versions in after["tables"].items()
+    }
+
+
+def test_stored_jobs_read_only_files_that_landed(spark, sf0001, tmp_path):
+    """A second run writes nothing; one late row rewrites one part of each table it belongs to."""
+    folder = str(tmp_path / "in put+%")  # names that need escaping in a URL
+    t = Tables(spark, sf0001)
+    t.search_responses.repartition(3).write.parquet(f"{folder}/search_responses.parquet")
+    t.catalog_pages.repartition(3).write.parquet(f"{folder}/catalog_pages.parquet")
+    late = t.search_responses.filter("status = 200 AND size(artists) > 0").orderBy("request_id").limit(1)
+    late = late.withColumn("request_id", F.lit(10**12)).withColumn("fetched_at", F.expr("fetched_at + INTERVAL 400 DAYS"))
+    late = late.withColumn("artists", F.array().cast(t.search_responses.schema["artists"].dataType)).collect()
+
+    jobs = {ingest.refresh_collaboration_edges: "edges", ingest.ingest_search_responses: "search", ingest.ingest_catalog_pages: "pages"}
+    commits = {}
+    for job, name in jobs.items():
+        store = SnapshotStore(spark, str(tmp_path / name))
+        job(spark, folder, store.root)
+        commits[name] = store.last_commit()
+        job(spark, folder, store.root)
+        assert store.last_commit() == commits[name]
+
+    spark.createDataFrame(late, t.search_responses.schema).coalesce(1).write.mode("append").parquet(f"{folder}/search_responses.parquet")
+    for job, name in jobs.items():
+        store = SnapshotStore(spark, str(tmp_path / name))
+        got = job(spark, folder, store.root)
+        changed = _changed_parts(commits[name], store.last_commit())
+        assert all(len(parts) <= 1 for parts in changed.values())
+        assert any(changed.values()) == (name != "pages")
+        if name == "edges":
+            assert spark_rows(got) == spark_rows(graph.collaboration_edges(spark, folder))
+
+
 def test_ingest_is_idempotent(spark, folder):
     store = tempfile.mkdtemp(prefix="ingest-")
     first = spark_rows(ingest.ingest_search_responses(spark, folder, store))
