@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duetto.operators import diagrams
 from duetto.operators import layout as lay
+from duetto.operators.arrangement import arranged_nodes
 from duetto.session import work_folder
 from duetto.sources.documents import current_profiles, profile_rows
 from duetto.sources.files import write_text_files
@@ -51,3 +52,8 @@ def render_chord_diagrams(
     write_text_files(drawn.select(F.concat("graph_id", F.lit(".svg")).alias("name"), F.col("svg").alias("text")), f"{output}/diagrams")
     profiles.unpersist()
     return chords.select(*CHORD_COLUMNS)
+
+
+def arrange_diagram_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """A place around the circle for every node of the saved graphs, strong partners close together."""
+    return arranged_nodes(profile_rows(current_profiles(Tables(spark, folder).network_documents)))

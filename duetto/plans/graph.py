@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duetto.operators import graph
+from duetto.operators import graph, history
 from duetto.plans import base
 from duetto.sources.tables import Tables
 
@@ -95,3 +95,9 @@ def collaborations_by_year(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     pages = t.read("catalog_pages", schemas.CATALOG_PAGES_DATED_CREDIT_PATH)
     return graph.roster_directed_by_year(pages, base.roster_ids(t))
+
+
+def edge_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every weight that a roster's link ever had, with the period in which it held."""
+    t = Tables(spark, folder)
+    return history.edge_history(t.search_ids, t.catalog_credit_path)

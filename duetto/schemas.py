@@ -170,6 +170,13 @@ NAMED_CREDIT_PATH_RELEASE = _struct(
 
 CATALOG_PAGES_NAMED_CREDIT_PATH = _struct(*PAGE_HEADER_FIELDS, ("releases", T.ArrayType(NAMED_CREDIT_PATH_RELEASE)))
 
+# The names path reads only who is credited, and under which names.
+NAMES_CREDIT = _struct(("name", STR), ("artist", _struct(("id", STR), ("name", STR))))
+NAMES_MEDIUM = _struct(("tracks", T.ArrayType(_struct(("artist-credit", T.ArrayType(NAMES_CREDIT))))))
+NAMES_RELEASE = _struct(("media", T.ArrayType(NAMES_MEDIUM)))
+
+CATALOG_PAGES_NAMES = _struct(("owner_id", STR), ("releases", T.ArrayType(NAMES_RELEASE)))
+
 NETWORK_DOCUMENTS = _struct(
     ("doc_id", LONG),
     ("graph_id", LONG),

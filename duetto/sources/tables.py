@@ -59,6 +59,11 @@ class Tables:
         """The credit path with track titles and the stored names of credited artists."""
         return self.read("catalog_pages", schemas.CATALOG_PAGES_NAMED_CREDIT_PATH)
 
+    @cached_property
+    def catalog_names(self) -> DataFrame:
+        """Catalogue pages with the owner and the names of credited artists only."""
+        return self.read("catalog_pages", schemas.CATALOG_PAGES_NAMES)
+
     @cached_property
     def catalog_listing(self) -> DataFrame:
         """Catalogue pages with release ids, titles and media counts only."""
