@@ -175,30 +175,31 @@ def suggested_members(pages: DataFrame, ids: DataFrame, most: int = SUGGESTIONS)
     return ranked.select("graph_id", "suggestion_rank", "artist_id", "name", "n_members", "n_titles")
 
 
+def whole_catalogues(pages: DataFrame, content: Column) -> DataFrame:
+    """Every release of each artist's catalogue, put together from all its fetches: (owner_id, content).
+
+    ``content`` is computed from the column ``release``. A release is taken as the latest
+    fetch that holds it has it.
+    """
+    entries = pages.select("owner_id", "fetched_at", "fetch_id", F.explode("releases").alias("release"))
+    entries = entries.select("owner_id", "fetched_at", "fetch_id", F.col("release.id").alias("release_id"), content)
+    latest = Window.partitionBy("owner_id", "release_id").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
+    return entries.withColumn("age", F.rank().over(latest)).filter("age = 1").drop("age", "fetched_at", "fetch_id", "release_id")
+
+
 def whole_catalogue_edges(pages: DataFrame, ids: DataFrame) -> DataFrame:
     """The weighted links of every roster over its artists' whole catalogues.
 
-    A catalogue holds every release found in any fetch of the artist, as the latest fetch
-    with that release has it. Links are counted once per artist, not per roster; each is then
-    looked up in the rosters of whichever of its two artists sits in fewer of them.
+    Links are counted once per artist, not per roster; each is then looked up in the rosters
+    of whichever of its two artists sits in fewer of them.
     """
 
     def pair(release: Column, _: Column, credit: Column) -> Column:
         return F.struct(credit["artist"]["id"].alias("dst"), release["title"].alias("title"))
 
     artists = ids.groupBy(F.col("id").alias("owner_id")).agg(F.count("*").alias("n"))
-    entries = pages.join(artists, "owner_id", "left_semi").select(
-        "owner_id", "fetched_at", "fetch_id", F.explode("releases").alias("release")
-    )
-    entries = entries.select(
-        "owner_id",
-        "fetched_at",
-        "fetch_id",
-        F.col("release.id").alias("release_id"),
-        release_credits(F.array("release"), pair, has_recording).alias("pairs"),
-    )
-    latest = Window.partitionBy("owner_id", "release_id").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
-    entries = entries.withColumn("age", F.rank().over(latest)).filter("age = 1")
+    pairs = release_credits(F.array("release"), pair, has_recording).alias("pairs")
+    entries = whole_catalogues(pages.join(artists, "owner_id", "left_semi"), pairs)
     directed = entries.select(F.col("owner_id").alias("src"), F.inline("pairs")).groupBy("src", "dst")
     edges = symmetrize(directed.agg(F.count_distinct(F.struct("title")).alias("n_titles")), keys=())
 

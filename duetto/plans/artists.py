@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetto.operators import directory
+from duetto.operators import directory, lineups
 from duetto.operators import layout as lay
 from duetto.plans import base
 from duetto.session import saved, work_folder
@@ -35,3 +35,8 @@ def country_chord_diagram(spark: SparkSession, folder: str, output: str | None =
         chords = chords.join(nodes.select(F.col("i").alias(f"{end}_idx"), F.col("label").alias(f"{end}_country")), f"{end}_idx")
     angles = ["source_start", "source_end", "target_start", "target_end"]
     return chords.select("chord_rank", "source_country", "target_country", F.col("source_value").alias("weight"), *angles)
+
+
+def recurring_lineups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of three or more artists who recorded together more than once."""
+    return lineups.recurring_lineups(Tables(spark, folder).catalog_credit_path)
