@@ -191,7 +191,8 @@ def whole_catalogue_edges(pages: DataFrame, ids: DataFrame) -> DataFrame:
     """The weighted links of every roster over its artists' whole catalogues.
 
     Links are counted once per artist, not per roster; each is then looked up in the rosters
-    of whichever of its two artists sits in fewer of them.
+    of whichever of its two artists sits in fewer of them. Catalogues are put together before
+    artists outside all rosters are dropped, so that no join gathers an artist's many fetches.
     """
 
     def pair(release: Column, _: Column, credit: Column) -> Column:
@@ -199,7 +200,7 @@ def whole_catalogue_edges(pages: DataFrame, ids: DataFrame) -> DataFrame:
 
     artists = ids.groupBy(F.col("id").alias("owner_id")).agg(F.count("*").alias("n"))
     pairs = release_credits(F.array("release"), pair, has_recording).alias("pairs")
-    entries = whole_catalogues(pages.join(artists, "owner_id", "left_semi"), pairs)
+    entries = whole_catalogues(pages, pairs).join(artists, "owner_id", "left_semi")
     directed = entries.select(F.col("owner_id").alias("src"), F.inline("pairs")).groupBy("src", "dst")
     edges = symmetrize(directed.agg(F.count_distinct(F.struct("title")).alias("n_titles")), keys=())
 

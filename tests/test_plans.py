@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from duetto.operators import layout as lay
-from duetto.plans import catalog, graph
+from duetto.plans import catalog, graph, rosters
 from duetto.sources.tables import Tables
 
 
@@ -39,3 +39,25 @@ def test_releases_are_reduced_before_the_shuffle(spark, sf001, job):
     sorted_rows = next(line for line in below.splitlines()[1:] if "Project" in line)
     assert "AS record_list" in sorted_rows or "AS listed" in sorted_rows or "AS number_releases" in sorted_rows
     assert "Exchange" not in below[below.index(sorted_rows) :]
+
+
+def _exchanged(df) -> list[str]:
+    """The columns that go into each exchange of a plan."""
+    session = df.sparkSession._jvm.org.apache.spark.sql.execution
+    text = df._jdf.queryExecution().explainString(session.ExplainMode.fromString("formatted"))
+    sections = [s for s in text.split("\n\n") if ") Exchange" in s.partition("\n")[0]]
+    return [line for s in sections for line in s.splitlines() if line.startswith("Input")]
+
+
+@pytest.fixture
+def unbroadcast(spark):
+    """Joins as they are planned for large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [rosters.whole_catalogue_edges])
+def test_no_exchange_moves_nested_releases(spark, sf001, unbroadcast, job):
+    moved = _exchanged(job(spark, sf001))
+    assert moved and not any("releases#" in columns for columns in moved)
