@@ -36,8 +36,7 @@ def attach_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _credits(t: Tables) -> DataFrame:
-    releases = cat.explode_releases(cat.cap_page(current_catalogs(t.catalog_credit_path)))
-    return cat.flatten_credits(releases)
+    return cat.current_credits(t.catalog_credit_path)
 
 
 def flatten_credits(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,13 @@ def unbroadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("job", [rosters.whole_catalogue_edges])
+@pytest.mark.parametrize(
+    "job",
+    [
+        rosters.whole_catalogue_edges,
+        catalog.drop_self_pairs,
+    ],
+)
 def test_no_exchange_moves_nested_releases(spark, sf001, unbroadcast, job):
     moved = _exchanged(job(spark, sf001))
     assert moved and not any("releases#" in columns for columns in moved)
