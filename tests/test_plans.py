@@ -61,6 +61,7 @@ def unbroadcast(spark):
     "job",
     [
         rosters.whole_catalogue_edges,
+        catalog.flatten_credits,
         catalog.drop_self_pairs,
     ],
 )
