@@ -62,6 +62,7 @@ def unbroadcast(spark):
     [
         rosters.whole_catalogue_edges,
         catalog.flatten_credits,
+        catalog.require_recording,
         catalog.drop_self_pairs,
     ],
 )
