@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from duetto.operators import layout as lay
-from duetto.plans import catalog, graph, rosters
+from duetto.plans import catalog, graph, rosters, sketches
 from duetto.sources.tables import Tables
 
 
@@ -64,6 +64,7 @@ def unbroadcast(spark):
         catalog.flatten_credits,
         catalog.require_recording,
         catalog.drop_self_pairs,
+        sketches.approx_credited_titles,
     ],
 )
 def test_no_exchange_moves_nested_releases(spark, sf001, unbroadcast, job):
