@@ -64,6 +64,7 @@ def unbroadcast(spark):
         catalog.flatten_credits,
         catalog.require_recording,
         catalog.drop_self_pairs,
+        catalog.restrict_to_roster,
         sketches.approx_credited_titles,
     ],
 )
