@@ -92,13 +92,14 @@ def merge_heads(state: DataFrame, new: DataFrame) -> DataFrame:
     return latest_per_key(state.unionByName(new), ["graph_id", "owner_id"], ["fetched_at", "fetch_id"])
 
 
-def page_links(pages: DataFrame) -> DataFrame:
-    """Distinct countable (credited artist, title) links of each fetched page.
+def page_summary(pages: DataFrame) -> DataFrame:
+    """Fetched pages reduced to what the state keeps: countable pairs in place of the releases."""
+    return graph.paired_pages(pages, ["graph_id", "owner_id"])
 
-    The pairs are built inside each page row; ``distinct`` removes those of copied pages.
-    """
-    keys = ["graph_id", "owner_id", "fetch_id"]
-    return graph.explode_pairs(pages.select(*keys, graph.page_pairs().alias("pairs")), keys).distinct()
+
+def page_links(summaries: DataFrame) -> DataFrame:
+    """Distinct countable (credited artist, title) links of each page; copied pages add nothing."""
+    return graph.explode_pairs(summaries, ["graph_id", "owner_id", "fetch_id"]).distinct()
 
 
 def hits_from_searches(searches: DataFrame) -> DataFrame:
@@ -153,12 +154,17 @@ class EdgeRefresher:
 
         ``files`` are the input files that hold the rows, if later runs are to skip them.
         """
+        return self.apply_summaries(search_summary(searches_new), page_summary(pages_new), extra, files)
+
+    def apply_summaries(
+        self, new_searches: DataFrame, new_pages: DataFrame, extra: dict | None = None, files: DataFrame | None = None
+    ) -> dict:
+        """``apply`` for rows that search_summary and page_summary have reduced before."""
         last = self.store.last_commit()
         run = last["run"] + 1
         tables = dict(last.get("tables", {}))
 
-        new_searches = search_summary(searches_new)
-        new_heads = pages_new.select("graph_id", "owner_id", "fetch_id", "fetched_at")
+        new_heads = new_pages.select("graph_id", "owner_id", "fetch_id", "fetched_at")
         touched = new_searches.select("graph_id").unionByName(new_heads.select("graph_id")).distinct()
         parts = parts_of(touched, hash_part("graph_id"))
         written = {"run": run, "tables": tables}
@@ -169,7 +175,7 @@ class EdgeRefresher:
         replace("searches", merge_searches(self.state("searches", last, parts), new_searches))
         replace("heads", merge_heads(self.state("heads", last, parts), new_heads))
         heads = self.state("heads", written, parts)
-        links = self.state("credits", last, parts).unionByName(page_links(pages_new)).distinct()
+        links = self.state("credits", last, parts).unionByName(page_links(new_pages)).distinct()
         replace("credits", links.join(heads.select("graph_id", "owner_id", "fetch_id"), ["graph_id", "owner_id", "fetch_id"], "left_semi"))
 
         searches = self.state("searches", written, parts).join(touched, "graph_id", "left_semi")

@@ -2,7 +2,8 @@
 
 Search responses and catalogue fetches arrive as two streams. They are unioned
 into one stream of envelopes (one of ``search`` / ``page`` is set) so that a
-single query owns the stored state. Each micro-batch is applied with
+single query owns the stored state. Rows are reduced to what the state keeps before
+a micro-batch is held, so none ever holds nested releases. Each micro-batch is applied with
 :class:`~duetto.plans.incremental.EdgeRefresher`: merged into the current
 searches and fetches, touched rosters recomputed, and the edges table
 updated (pairs inserted, changed or deleted). The progress record of each
@@ -12,12 +13,13 @@ skipped: together with the stream checkpoint this gives exactly-once updates.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetto import schemas
 from duetto.operators import entities as ent
-from duetto.plans.incremental import EDGE_STATE, SEARCH_STATE, EdgeRefresher, hits_from_searches
+from duetto.plans.incremental import EDGE_STATE, SEARCH_STATE, EdgeRefresher, hits_from_searches, page_summary, search_summary
 from duetto.session import work_folder
 from duetto.streaming.sources import stream_table
 
@@ -34,10 +36,10 @@ def _apply_batches(refresher: EdgeRefresher):
     def apply(batch: DataFrame, epoch: int) -> None:
         if refresher.store.last_commit().get("epoch", -1) >= epoch:
             return
-        batch = batch.persist()
+        batch = batch.persist(StorageLevel.DISK_ONLY)
         searches = batch.filter(F.col("search").isNotNull()).select("search.*")
         pages = batch.filter(F.col("page").isNotNull()).select("page.*")
-        refresher.apply(searches, pages, extra={"epoch": epoch})
+        refresher.apply_summaries(searches, pages, extra={"epoch": epoch})
         batch.unpersist()
 
     return apply
@@ -53,7 +55,7 @@ def run_edge_stream(
     """Start (and by default drain) the stream that maintains edges under ``root``."""
     refresher = EdgeRefresher(spark, root)
     query = (
-        _envelopes(searches, pages)
+        _envelopes(search_summary(searches), page_summary(pages))
         .writeStream.foreachBatch(_apply_batches(refresher))
         .option("checkpointLocation", f"{root}/_stream_checkpoint")
     )

@@ -144,6 +144,15 @@ def test_edge_stream_equals_batch(spark, folder):
     assert spark_rows(got) == want
 
 
+def test_edge_stream_holds_no_nested_releases(spark, sf0001, monkeypatch):
+    held = []
+    kind = type(spark.range(1))
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda df, *level: held.append(df.schema.simpleString()) or persist(df, *level))
+    edge_streams.stream_collaboration_edges(spark, sf0001, tempfile.mkdtemp(prefix="edge-stream-"))
+    assert held and not any("releases" in columns for columns in held)
+
+
 def test_entity_stream_equals_batch(spark, folder):
     want = spark_rows(base.roster_entities(Tables(spark, folder)))
     src = _split_copy(spark, folder, "search_responses", schemas.SEARCH_RESPONSES, 4)
