@@ -24,6 +24,15 @@ def test_embeddings_place_twins_together(spark):
     assert vec["x1"] @ vec["x2"] > vec["x1"] @ vec["e"]
 
 
+def test_embedding_rounds_move_one_row_per_artist(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ml, "saved", lambda df, name: stored.append((name, df.count(), df.schema.simpleString())) or df)
+    edges = spark.createDataFrame([("a", "b", 3), ("b", "c", 1), ("c", "d", 3)], "a string, b string, weight long")
+    assert ml.fastrp_embeddings(edges, dim=8).count() == 4
+    assert {rows for name, rows, _ in stored if name == "vectors"} == {4}
+    assert not any("string" in columns for _, _, columns in stored)
+
+
 def test_linked_artists_are_closer_than_random_pairs(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     edges = base.global_edges(Tables(spark, folder)).collect()
