@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from duetto.operators import algorithms as algo
-from duetto.operators import graph
+from duetto.operators import communities, graph
 from duetto.operators.communities import modularity_communities
 from duetto.plans import analytics, base
 from duetto.sources.tables import Tables
@@ -163,6 +163,15 @@ def test_planted_communities_are_found_in_a_connected_graph(spark):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, groups))
 
 
+def test_community_rounds_move_numbers_instead_of_ids(spark, monkeypatch):
+    stored = {}
+    saved = communities.saved
+    monkeypatch.setattr(communities, "saved", lambda df, name: stored.update({name: df.schema.simpleString()}) or saved(df, name))
+    edges = spark.createDataFrame([("a", "b", 3), ("b", "c", 1), ("c", "d", 3)], "a string, b string, weight long")
+    communities.modularity_communities(edges).collect()
+    assert "community-links" in stored and not any("string" in columns for columns in stored.values())
+
+
 def test_no_links_have_no_communities(spark):
     assert modularity_communities(_edges(spark).limit(0)).collect() == []
 
