@@ -81,6 +81,28 @@ def test_artists_with_common_neighbours_are_scored_without_a_shared_track(spark)
     assert want and {(r.a, r.b): r.common_neighbours for r in ml.unlinked_pair_scores(none, edges).collect()} == want
 
 
+@pytest.mark.parametrize(("links", "cells"), [(1 << 22, 1 << 20), (30, 20)])
+def test_scores_do_not_depend_on_how_artists_are_dealt_into_blocks(spark, monkeypatch, links, cells):
+    # Made-up graph: random links and a hub that everybody knows; one candidate isn't in the graph.
+    monkeypatch.setattr(ml, "BLOCK_LINKS", links)
+    monkeypatch.setattr(ml, "BLOCK_CELLS", cells)
+    rng = random.Random(8)
+    names = [f"n{i:02}" for i in range(40)]
+    linked = {tuple(sorted(rng.sample(names, 2))) for _ in range(110)} | {("hub", n) for n in names}
+    adj = {n: {a if b == n else b for a, b in linked if n in (a, b)} for n in [*names, "hub"]}
+    credited = {("n00", "unknown"), *(tuple(sorted(rng.sample(names, 2))) for _ in range(30))}
+    want = {}
+    for a, b in [(a, b) for a in [*adj] for b in [*adj, "unknown"] if a < b and b not in adj[a]]:
+        common = adj[a] & adj.get(b, set())
+        if (a, b) in credited or len(common) >= max(2, 0.2 * len(adj[a] | adj.get(b, set()))):
+            want[a, b] = (int((a, b) in credited), len(common), pytest.approx(sum(1 / math.log(len(adj[z])) for z in common)))
+    edges = spark.createDataFrame([(*x, 1) for x in sorted(linked)], "a string, b string, weight long")
+    pairs = spark.createDataFrame([(*x, 1) for x in sorted(credited)], "a string, b string, n_tracks long")
+    got = ml.unlinked_pair_scores(pairs, edges).collect()
+    assert len(got) == len(want)
+    assert {(r.a, r.b): (r.n_tracks, r.common_neighbours, r.adamic_adar) for r in got} == want
+
+
 def test_co_credit_pairs(spark):
     credits = spark.createDataFrame(
         [("o", 0, 0, 0, True, x) for x in ["o", "p", "q"]] + [("o", 0, 0, 1, True, "p"), ("o", 0, 0, 1, True, "q"), ("o", 0, 0, 2, False, "r")],
