@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from builders import page, pages_df, release, track
 
 from duetto.operators import layout as lay
+from duetto.operators.catalog import current_credits, explode_releases, flatten_credits
 from duetto.plans import catalog, graph, rosters, sketches
 from duetto.sources.tables import Tables
 
@@ -71,3 +73,19 @@ def unbroadcast(spark):
 def test_no_exchange_moves_nested_releases(spark, sf001, unbroadcast, job):
     moved = _exchanged(job(spark, sf001))
     assert moved and not any("releases#" in columns for columns in moved)
+
+
+def test_credited_ids_are_moved_once_per_page(spark, sf001, unbroadcast):
+    moved = _exchanged(catalog.require_recording(spark, sf001))
+    assert moved and all("artists#" in columns for columns in moved if "credits#" in columns)
+
+
+def test_current_credits_keep_gaps_in_pages(spark):
+    # Made-up page: null releases parts, tracks without credits or recording, null and repeated ids.
+    tracks = [track(["x", None, "x", "o"]), track([], {}), track(["y"], {}), (None, None, None, None, None), None]
+    releases = [release("r", *tracks), release("no media", media=[]), ("id", None, None, None, None, None)]
+    releases.append(release("s", media=[None, (None, None, None), (None, None, [track(["y", "x"])])]))
+    pages = pages_df(spark, [page(2, 1, "o", releases, fetched=5), page(1, 1, "o", [release("old", track(["z"]))])])
+    want = flatten_credits(explode_releases(pages.filter("fetch_id = 2")))
+    got = current_credits(pages).select(*want.columns)
+    assert got.count() == 7 and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
