@@ -75,9 +75,10 @@ def test_no_exchange_moves_nested_releases(spark, sf001, unbroadcast, job):
     assert moved and not any("releases#" in columns for columns in moved)
 
 
-def test_credited_ids_are_moved_once_per_page(spark, sf001, unbroadcast):
-    moved = _exchanged(catalog.require_recording(spark, sf001))
-    assert moved and all("artists#" in columns for columns in moved if "credits#" in columns)
+@pytest.mark.parametrize("job", [catalog.require_recording, catalog.restrict_to_roster])
+def test_credited_ids_are_moved_once_per_page(spark, sf001, unbroadcast, job):
+    moved = [columns for columns in _exchanged(job(spark, sf001)) if "credits#" in columns]
+    assert moved and all("artists#" in columns for columns in moved)
 
 
 def test_current_credits_keep_gaps_in_pages(spark):
