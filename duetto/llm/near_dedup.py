@@ -43,6 +43,8 @@ RETRIES = 3
 #: In a shared block, this many members are compared with all others in the first round.
 FIRST_PIVOTS = 2
 PIVOT_GROWTH = 32
+#: Bits of the keys that sets are grouped by. Keys that are equal by chance only bring together sets that are then told apart.
+KEY_BITS = 40
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -121,6 +123,11 @@ def block_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _short(keys: np.ndarray) -> pa.Array:
+    """The leading KEY_BITS of 64-bit keys; the zeros in front of them take no space in a shuffle."""
+    return pa.array((keys >> np.uint64(64 - KEY_BITS)).view(np.int64))
+
+
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """One bit per hash value modulo a power of two above twice the size: the parity of its shingles."""
     bits = max(64, 2 << len(shingles).bit_length())
@@ -148,7 +155,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 classes.append(cls)
                 counts.append(len(keys[-1]))
         owners = np.repeat(np.array(classes, dtype=np.int64), np.array(counts, dtype=np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owners)], ["key", "cls"])
+        yield pa.RecordBatch.from_arrays([_short(np.concatenate(keys)), pa.array(owners)], ["key", "cls"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,9 +168,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(cls, key) for every shingle of the sets in (cls, shingles)."""
     for batch in small_batches(batches):
-        held = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
+        held = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(1)]
         owners = np.repeat(np.asarray(batch.column(0)), [len(x) for x in held])
-        yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(held))], ["cls", "key"])
+        yield pa.RecordBatch.from_arrays([pa.array(owners), _short(np.concatenate(held))], ["cls", "key"])
 
 
 @arrow_udf(BooleanType())

@@ -281,3 +281,9 @@ def test_near_copies_go_by_row_not_by_id(spark):
     assert kept.columns == docs.columns
     want = [(1, near[0]), (2, "a text of its own"), (4, "short"), (None, ""), (None, None)]
     assert _counted(kept, "doc_id", "text") == Counter(want)
+
+
+def test_sets_are_grouped_by_short_keys():
+    texts = pa.record_batch([pa.array(_made_up_texts())], ["text"])
+    keys = np.concatenate([np.asarray(batch.column(0)) for batch in near_dedup._index(iter([texts]))])
+    assert len(keys) and keys.min() >= 0 and keys.max() < 1 << 40
