@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -287,3 +288,18 @@ def test_sets_are_grouped_by_short_keys():
     texts = pa.record_batch([pa.array(_made_up_texts())], ["text"])
     keys = np.concatenate([np.asarray(batch.column(0)) for batch in near_dedup._index(iter([texts]))])
     assert len(keys) and keys.min() >= 0 and keys.max() < 1 << 40
+
+
+def _peak_bytes(work) -> int:
+    tracemalloc.start()
+    work()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_sorting_gathered_stretches_takes_little_memory():
+    rng = np.random.default_rng(2)
+    number = byte_repeats.GATHER_BYTES // 1000 + 1
+    stretches = {(i // 2, False, rng.integers(97, 123, 1000, dtype=np.uint8).tobytes()): [(i, 0)] for i in range(number)}
+    assert _peak_bytes(lambda: list(byte_repeats._repeated(stretches))) < 100e6
