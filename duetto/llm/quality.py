@@ -80,10 +80,11 @@ class Linear(NamedTuple):
         return x @ self.weights + np.float32(self.bias)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> Linear:
-    """Logistic regression on standardised columns by accelerated gradient steps."""
-    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-4
-    z = x - mean
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300, overwrite: bool = False) -> Linear:
+    """Logistic regression on standardised columns by accelerated gradient steps; with overwrite, x is standardised in place."""
+    mean = x.mean(axis=0)
+    spread = np.concatenate([x[:, at : at + 64].std(axis=0) for at in range(0, x.shape[1], 64)]) + 1e-4
+    z = np.subtract(x, mean, out=x if overwrite else None)
     z /= spread
     power = np.ones(z.shape[1], dtype=np.float32)
     for _ in range(15):
@@ -149,22 +150,31 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     others = docs.join(F.broadcast(marked.select("doc_id")), "doc_id", "left_anti")
     taught = [Lessons(view.x[:0], view.y[:0]) for view in views]
     for turn in range(rounds + 1):
-        lessons = [[Lessons(view.x[~held], label[~held]), *([more] if len(more.y) else [])] for view, more in zip(views, taught)]
-        models = [fit_logistic(*map(np.concatenate, zip(*parts))) for parts in lessons]
+        models = [_fitted(view.x, label, ~held, more) for view, more in zip(views, taught)]
         odds = np.clip(np.stack([model.odds(view.x[held]) for model, view in zip(models, views)], axis=1), -20, 20)
         if turn < rounds:
             scales = [fit_logistic(odds[:, [at]], label[held]) for at in range(2)]
+            taught = []
             taught = _taught_by_the_other(others, models, scales, sample_rows)
     return CoTrained(*models, fit_logistic(odds, label[held]))
 
 
+def _fitted(x: np.ndarray, label: np.ndarray, used: np.ndarray, more: Lessons) -> Linear:
+    """A view's model of the used rows and of what the other view taught it, holding one joint copy of both."""
+    if not len(more.y):
+        return fit_logistic(x[used], label[used], overwrite=True)
+    return fit_logistic(np.concatenate([x[used], more.x]), np.concatenate([label[used], more.y]), overwrite=True)
+
+
 def _lessons(docs: DataFrame, labels: DataFrame, row: Column, most: int) -> Lessons:
     """One view's rows for the labelled documents (doc_id, label), in an order that every run and view repeats."""
     key = F.xxhash64("doc_id", "text", "source", "lang", "n_chars")
     picked = docs.join(F.broadcast(labels), "doc_id").select("label", row.alias("x"), key.alias("key"))
     rows = picked.orderBy("key").limit(most).toArrow()
-    x = np.frombuffer(b"".join(rows["x"].to_pylist()), dtype=np.float32)
-    return Lessons(x.reshape(len(rows), -1 if len(rows) else 1), rows["label"].to_numpy().astype(float))
+    x = np.zeros((len(rows), len(rows["x"][0].as_buffer()) // 4 if len(rows) else 1), dtype=np.float32)
+    for at, one in enumerate(rows["x"]):
+        x[at] = np.frombuffer(one.as_buffer(), dtype=np.float32)
+    return Lessons(x, rows["label"].to_numpy().astype(float))
 
 
 def _taught_by_the_other(others: DataFrame, models: list[Linear], scales: list[Linear], most: int) -> list[Lessons]:

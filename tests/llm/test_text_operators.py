@@ -303,3 +303,16 @@ def test_sorting_gathered_stretches_takes_little_memory():
     number = byte_repeats.GATHER_BYTES // 1000 + 1
     stretches = {(i // 2, False, rng.integers(97, 123, 1000, dtype=np.uint8).tobytes()): [(i, 0)] for i in range(number)}
     assert _peak_bytes(lambda: list(byte_repeats._repeated(stretches))) < 100e6
+
+
+def test_a_view_is_fitted_on_one_copy_of_its_lessons(monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.random((4000, 300), dtype=np.float32)
+    y = (x[:, 0] > 0.5).astype(float)
+    given = x.copy()
+    fit = quality.fit_logistic(x, y)
+    assert (x == given).all()
+    fitted = []
+    used, more = np.arange(len(x)) < 2000, quality.Lessons(x[2000:], y[2000:])
+    assert _peak_bytes(lambda: fitted.append(quality._fitted(x, y, used, more))) < 1.8 * x.nbytes
+    assert (fitted[0].weights == fit.weights).all() and (x == given).all()
