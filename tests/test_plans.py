@@ -6,7 +6,7 @@ import pytest
 from builders import page, pages_df, release, track
 
 from duetto.operators import layout as lay
-from duetto.operators.catalog import current_credits, explode_releases, flatten_credits
+from duetto.operators.catalog import current_credits, explode_releases, flatten_credits, restrict_to_roster
 from duetto.plans import catalog, graph, rosters, sketches
 from duetto.sources.tables import Tables
 
@@ -81,6 +81,13 @@ def test_credited_ids_are_moved_once_per_page(spark, sf001, unbroadcast, job):
     assert moved and all("artists#" in columns for columns in moved)
 
 
+def test_credits_are_not_sorted_to_find_those_of_a_roster(spark, unbroadcast):
+    credits = spark.createDataFrame([(1, "a", "b"), (1, "a", "x"), (2, "a", "b")], "graph_id long, owner_id string, credited_id string")
+    found = restrict_to_roster(credits, spark.createDataFrame([(1, "a"), (1, "b"), (2, "b")], "graph_id long, id string"))
+    assert "Sort" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [(1, "a", "b")]
+
+
 def test_current_credits_keep_gaps_in_pages(spark):
     # Made-up page: null releases parts, tracks without credits or recording, null and repeated ids.
     tracks = [track(["x", None, "x", "o"]), track([], {}), track(["y"], {}), (None, None, None, None, None), None]
