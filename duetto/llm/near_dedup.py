@@ -15,13 +15,15 @@ Scale: documents with equal sets are one class, which takes part once. In a grou
 that share a block, a few members are compared with all others first; whoever ends up in one
 component needs no further comparison, so a family of thousands of near copies costs a few
 comparisons per member, not all pairs. Groups that stay open hold documents with a common passage
-and little else in common. Their members are grouped anew by single shingles, the rarest first:
-linked documents share one of their rarest fifth, which a common passage seldom belongs to.
+and little else in common. Small ones are compared whole. The members of large ones are grouped
+anew by single shingles, the rarest first: linked documents share one of their rarest fifth, which
+a common passage seldom belongs to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,8 @@ RETRIES = 3
 #: In a shared block, this many members are compared with all others in the first round.
 FIRST_PIVOTS = 2
 PIVOT_GROWTH = 32
+#: Groups of at most so many members are then compared whole; larger ones are grouped anew by single shingles.
+SMALL_GROUP = FIRST_PIVOTS * PIVOT_GROWTH
 #: Bits of the keys that sets are grouped by. Keys that are equal by chance only bring together sets that are then told apart.
 KEY_BITS = 40
 
@@ -230,23 +234,35 @@ def _class_components(given: DataFrame, described: DataFrame) -> DataFrame:
     classes = saved(chosen.groupBy("cls").agg(first.alias("one")).select("cls", "one.*"), "near-classes")
     members = members.join(classes.select("cls", "n_shingles"), "cls").withColumn("rank", F.lit(1))
 
-    links, done, pivots, by_shingle = None, 0, FIRST_PIVOTS, False
-    while True:
-        found = saved(_compare(members, done, pivots, classes, given), "near-links")
-        links = found if links is None else links.unionByName(found)
-        labels = saved(link_components(links).select(F.col("node").alias("cls"), "component"), "near-labels")
-        members = _labelled(members, labels)
-        left = members.filter(F.col("place") > pivots).groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        open_keys = saved(left.filter("low <> high").select("key"), "near-open")
-        if open_keys.isEmpty():
-            return labels
-        members = members.join(open_keys, "key", "left_semi")
-        if by_shingle:
-            members = saved(members, "near-members")
-            done, pivots = pivots, pivots * PIVOT_GROWTH
-        else:
-            members = saved(_labelled(_rarest_shingles(members, classes, given), labels), "near-members")
-            by_shingle, pivots = True, FIRST_PIVOTS * PIVOT_GROWTH
+    found = []
+
+    def components(members: DataFrame, done: int, pivots: int) -> DataFrame:
+        """(cls, component) by all links found so far and those of further members of each group."""
+        found.append(saved(_compare(members, done, pivots, classes, given), "near-links"))
+        return saved(link_components(reduce(DataFrame.unionByName, found)).select(F.col("node").alias("cls"), "component"), "near-labels")
+
+    labels = components(members, 0, FIRST_PIVOTS)
+    members = _open_groups(members, labels, FIRST_PIVOTS)
+    if members is not None:
+        labels = components(members.filter(F.col("size") <= SMALL_GROUP), FIRST_PIVOTS, SMALL_GROUP)
+        members = _open_groups(members.filter(F.col("size") > SMALL_GROUP), labels, FIRST_PIVOTS)
+    if members is not None:
+        members = saved(_labelled(_rarest_shingles(members, classes, given), labels), "near-members")
+    done, pivots = 0, SMALL_GROUP
+    while members is not None:
+        labels = components(members, done, pivots)
+        members = _open_groups(members, labels, pivots)
+        done, pivots = pivots, pivots * PIVOT_GROWTH
+    return labels
+
+
+def _open_groups(members: DataFrame, labels: DataFrame, pivots: int) -> DataFrame | None:
+    """The groups, with their size, whose members after the first pivots are not all in one component; None if there are none."""
+    members = _labelled(members.drop("size"), labels)
+    left = members.filter(F.col("place") > pivots).groupBy("key")
+    left = left.agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("place").alias("size"))
+    open_keys = saved(left.filter("low <> high").select("key", "size"), "near-open")
+    return None if open_keys.isEmpty() else saved(members.join(open_keys, "key"), "near-members")
 
 
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:

@@ -272,6 +272,15 @@ def test_near_duplicates_with_a_common_passage(spark):
     assert 10 < len(set(component)) < 90
 
 
+def test_few_texts_with_a_common_passage_are_compared_whole(spark, monkeypatch):
+    """A small group needs no grouping by single shingles to find its last two members linked."""
+    monkeypatch.setattr(near_dedup, "_rarest_shingles", lambda *_: pytest.fail("taken apart"))
+    texts = [" ".join([f"w{j}" for j in range(40)] + [f"t{i}n{j}" for j in range(20)]) for i in range(12)]
+    rows = spark.createDataFrame(list(enumerate([*texts, texts[-1] + " end"])), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(rows).collect()}
+    assert found == {i: min(i, 11) for i in range(13)}
+
+
 def test_near_copies_go_by_row_not_by_id(spark):
     """Made-up texts: an id with a near copy and a text of its own, and one with two near copies."""
     words = [f"w{i}" for i in range(100)]
