@@ -15,9 +15,10 @@ Scale: documents with equal sets are one class, which takes part once. In a grou
 that share a block, a few members are compared with all others first; whoever ends up in one
 component needs no further comparison, so a family of thousands of near copies costs a few
 comparisons per member, not all pairs. Groups that stay open hold documents with a common passage
-and little else in common. Small ones are compared whole. The members of large ones are grouped
-anew by single shingles, the rarest first: linked documents share one of their rarest fifth, which
-a common passage seldom belongs to.
+and little else in common. Small ones are compared whole. Linked documents share several blocks, so
+most members of large ones, which share fewer, are then done. The others are grouped anew by single
+shingles, the rarest first: linked documents share one of their rarest fifth, which a common passage
+seldom belongs to.
 """
 
 from __future__ import annotations
@@ -96,20 +97,17 @@ def _spaces(n: int) -> Iterator[tuple[int, int, int]]:
         yield band, top // 4, n // 4 if band == own else min(top // 4, (n + top) // 9)
 
 
-def block_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys such that any two linked but different sets have one in common.
+def _keys_by_band(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Per band of sizes, keys of a set and how many of them any linked but different set there has too.
 
     A key is the parity of a non-empty block. If the blocks two linked sets agree on might
     all be empty, both sets know it from their own empty blocks, and both go on to another
     division; after the last, to the shingles themselves.
     """
     n = len(shingles)
-    if n < 4:
-        return np.zeros(0, dtype=np.uint64)
-    keys = []
-    for space, most, own_most in _spaces(n):
+    for space, most, own_most in _spaces(n) if n >= 4 else ():
         blocks = most + 2 + most // 32
-        ordered = shingles
+        ordered, keys = shingles, []
         for turn in range(RETRIES + 1):
             name = np.uint64((space * (RETRIES + 2) + turn) << 32)
             if turn == RETRIES:
@@ -124,7 +122,21 @@ def block_keys(shingles: np.ndarray) -> np.ndarray:
             keys.append(mix(parity + name + held.astype(np.uint64)))
             if blocks - len(held) < blocks - own_most:
                 break
-    return np.concatenate(keys)
+        yield np.concatenate(keys), 1 if turn else len(held) - own_most
+
+
+def block_keys(shingles: np.ndarray) -> np.ndarray:
+    """Keys such that any two linked but different sets have one in common."""
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *(keys for keys, _ in _keys_by_band(shingles))])
+
+
+def may_link_by(shingles: np.ndarray, shared: np.ndarray) -> bool:
+    """False if no set can be linked that has only the (shortened) keys shared in common with this one."""
+    for keys, least in _keys_by_band(shingles):
+        short = np.unique(np.asarray(_short(keys)))
+        if np.count_nonzero(np.isin(short, shared)) >= least - (len(keys) - len(short)):
+            return True
+    return False
 
 
 def _short(keys: np.ndarray) -> pa.Array:
@@ -169,12 +181,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(arrays, ["cls", "shingles"])
 
 
+def _open_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of (cls, shingles, keys) whose set may be linked with another one by these keys alone."""
+    for batch in small_batches(batches):
+        rows = zip(batch.column(1), batch.column(2))
+        may = [may_link_by(np.frombuffer(x.as_buffer(), np.uint64), np.asarray(keys.values)) for x, keys in rows]
+        yield batch.select(["cls", "shingles"]).filter(pa.array(may, pa.bool_()))
+
+
 def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(cls, key) for every shingle of the sets in (cls, shingles)."""
     for batch in small_batches(batches):
         held = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(1)]
-        owners = np.repeat(np.asarray(batch.column(0)), [len(x) for x in held])
-        yield pa.RecordBatch.from_arrays([pa.array(owners), _short(np.concatenate(held))], ["cls", "key"])
+        owners = np.repeat(np.asarray(batch.column(0)), np.array([len(x) for x in held], dtype=np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(owners), _short(np.concatenate([np.zeros(0, np.uint64), *held]))], ["cls", "key"])
 
 
 @arrow_udf(BooleanType())
@@ -274,11 +294,15 @@ def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
 def _rarest_shingles(members: DataFrame, classes: DataFrame, given: DataFrame) -> DataFrame:
     """The classes of members, grouped by those of their rarest shingles that another class has too.
 
+    Smaller groups have been compared whole, so the keys that a missing link's two sets have in
+    common are all among those of members. Sets with too few of them for a link are left out.
     All classes rank their shingles by one order, (number of classes, hash). Of two linked sets,
     neither can have more than a fifth of its shingles before the first common one.
     """
-    sets = _sets_of(members.select("cls").distinct(), classes, given)
-    shingles = sets.select("cls", "shingles").mapInArrow(_single_shingles, "cls bigint, key bigint")
+    keys = members.groupBy("cls").agg(F.collect_list("key").alias("keys"))
+    sets = _sets_of(keys.select("cls"), classes, given).join(keys, "cls").select("cls", "shingles", "keys")
+    sets = sets.mapInArrow(_open_sets, "cls bigint, shingles binary")
+    shingles = saved(sets.mapInArrow(_single_shingles, "cls bigint, key bigint"), "near-shingles")
     shared = shingles.groupBy("key").agg(F.count(F.lit(1)).alias("held_by")).filter("held_by > 1")
     found = shingles.join(shared, "key").join(classes.select("cls", "n_shingles"), "cls")
     own = Window.partitionBy("cls")

@@ -95,7 +95,23 @@ def test_linked_sets_share_a_block():
         if common <= small:
             both = rng.integers(0, 2**64, small + large - common, dtype=np.uint64, endpoint=False)
             a, b = np.sort(both[:small]), np.sort(both[small - common :])
-            assert len(np.intersect1d(near_dedup.block_keys(a), near_dedup.block_keys(b)))
+            shared = np.intersect1d(near_dedup.block_keys(a), near_dedup.block_keys(b))
+            assert len(shared)
+            shared = np.asarray(near_dedup._short(shared))
+            assert near_dedup.may_link_by(a, shared) and near_dedup.may_link_by(b, shared)
+
+
+def test_sets_that_share_a_passage_only_are_not_taken_apart():
+    rng = np.random.default_rng(2)
+    passage = rng.integers(0, 2**64, 50, dtype=np.uint64, endpoint=False)
+    sets = [np.sort(np.append(passage, rng.integers(0, 2**64, 150, dtype=np.uint64, endpoint=False))) for _ in range(200)]
+    keys = [np.asarray(near_dedup._short(near_dedup.block_keys(x))) for x in sets]
+    held = Counter(np.concatenate([np.unique(x) for x in keys]).tolist())
+    shared = [[k for k in set(x.tolist()) if held[k] > 1] for x in keys]
+    arrays = [pa.array(range(200)), pa.array([x.tobytes() for x in sets]), pa.array(shared, pa.list_(pa.int64()))]
+    batch = pa.record_batch(arrays, ["cls", "shingles", "keys"])
+    assert sum(map(bool, shared)) > 150
+    assert sum(map(len, near_dedup._open_sets(iter([batch])))) < 50
 
 
 @pytest.mark.parametrize("kind", ["words", "bytes"])
