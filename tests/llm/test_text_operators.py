@@ -160,6 +160,27 @@ def test_common_passages_are_not_gathered_in_one_task(spark, monkeypatch):
     assert found == want
 
 
+def test_blocks_of_common_passages_are_counted_once(spark, monkeypatch):
+    """Invented documents: copies of one text, and texts that share a passage too short to be removed."""
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    copied, passage = letters(900), letters(300)
+    texts = [copied] * 40 + [letters(400) + passage + letters(400) for _ in range(40)]
+    made = {}
+
+    def counted(df, name, save=byte_repeats.saved):
+        df = save(df, name)
+        made[name] = df.count()
+        return df
+
+    monkeypatch.setattr(byte_repeats, "CROWD", 20)
+    monkeypatch.setattr(byte_repeats, "saved", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in byte_repeats.remove_repeated_bytes(docs).collect()}
+    assert found == {i: 900 if i < 40 else 0 for i in range(80)}
+    assert made["byte-alike"] <= 900 // byte_repeats.BLOCK + 10
+
+
 def test_mixing_meets_its_targets(docs, empty, rows):
     found = mixing.mix_sources(docs).toPandas()
     assert len(found) == len(rows) and (found["taken"] <= 2 * found["size"]).all()
